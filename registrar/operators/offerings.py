@@ -35,7 +35,7 @@ def offering_presence(
     c = offering_rows(classes, first, last).select(
         "term", "course", F.lit(True).alias("c"), F.lit(False).alias("e")
     )
-    e = offering_rows(exams.withColumn("enrolled", F.lit(None).cast("string")), first, last).select(
+    e = offering_rows(exams, first, last).select(
         "term", "course", F.lit(False).alias("c"), F.lit(True).alias("e")
     )
     return c.unionByName(e).groupBy("term", "course").agg(

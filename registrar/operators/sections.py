@@ -14,18 +14,20 @@ def offering_rows(
     """Rows naming an offering: trimmed term and course non-empty, term_id in an
     inclusive range when bounds are given. Returns term_id, term, course, enrolled.
 
-    ``enrolled`` stays as the raw text; callers decide how strict to be.
+    ``enrolled``, when the table has it, stays as the raw text; callers decide
+    how strict to be.
     """
     df = sections
     if first is not None:
         df = df.where(F.col("term_id") >= first)
     if last is not None:
         df = df.where(F.col("term_id") <= last)
+    extra = ["enrolled"] if "enrolled" in df.columns else []
     return df.select(
         "term_id",
         clean_text("term").alias("term"),
         clean_text("course").alias("course"),
-        F.col("enrolled"),
+        *extra,
     ).where(F.col("term").isNotNull() & F.col("course").isNotNull())
 
 

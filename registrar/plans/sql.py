@@ -69,3 +69,30 @@ def offerings(table: str, first: int | None, last: int | None) -> str:
                EXCLUDE (term_id, term, course)
         FROM {table} WHERE {' AND '.join(cond)}) AS o
       WHERE term IS NOT NULL AND course IS NOT NULL)"""
+
+
+def year_rows(table: str, key: str, extra: str = "", non_negative: bool = False) -> str:
+    """(year, key, extra..., enrolled) rows of 2006-2015 with a key and an integer enrolment."""
+    cond = f"{integer('enrolled')} >= 0" if non_negative else f"{integer('enrolled')} IS NOT NULL"
+    return f"""(SELECT {year('term')} AS year, {trimmed(key)} AS {key}, {extra}
+           {integer('enrolled')} AS enrolled
+    FROM {table}
+    WHERE {year('term')} BETWEEN 2006 AND 2015 AND {trimmed(key)} IS NOT NULL AND {cond})"""
+
+
+def line_forecast(series: str, key: str, kind: str, years=tuple(range(2016, 2021))) -> str:
+    """Exact forecast SQL in HUGEINT over a (year, key, total) series subquery."""
+    if kind == "least_squares":
+        d, nn = "n * sxx - sx * sx", "n * sxy - sx * sy"
+    else:
+        d, nn = "n * xl - sx", "n * yl - sy"
+    year_list = ", ".join(str(y) for y in years)
+    return f"""
+WITH s AS (SELECT {key}, count(*)::HUGEINT AS n, sum(year - 2006)::HUGEINT AS sx,
+                  sum(total)::HUGEINT AS sy, sum((year - 2006) * (year - 2006))::HUGEINT AS sxx,
+                  sum((year - 2006)::HUGEINT * total)::HUGEINT AS sxy,
+                  max(year - 2006)::HUGEINT AS xl, arg_max(total, year)::HUGEINT AS yl
+           FROM {series} AS z GROUP BY {key}),
+f AS (SELECT *, {d} AS d, {nn} AS nn FROM s)
+SELECT {key}, t AS year, ((sy * d + nn * (n * (t - 2006) - sx)) // (n * d))::BIGINT AS forecast
+FROM f, unnest([{year_list}]) AS u(t) WHERE d <> 0"""
