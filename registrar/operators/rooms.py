@@ -30,7 +30,8 @@ _SLOT_KEYS = ("room", "day", "time_slot")
 
 
 def scheduled_meetings(sections: DataFrame, term: str | None = None) -> DataFrame:
-    """Scheduled rows: term, room, days, time_slot (trimmed), course, class_nbr, enrolled.
+    """Scheduled rows: term, room, days, time_slot (trimmed), course, and class_nbr
+    and enrolled when the input has them.
 
     With ``term`` only rows whose trimmed term equals it are kept; the raw
     ``contains`` test is implied by that and lets the scan skip data early.
@@ -38,14 +39,14 @@ def scheduled_meetings(sections: DataFrame, term: str | None = None) -> DataFram
     df = sections
     if term is not None:
         df = df.where(F.col("term").contains(term))
+    extra = [c for c in ("class_nbr", "enrolled") if c in df.columns]
     df = df.select(
         clean_text("term").alias("term"),
         clean_text("room").alias("room"),
         clean_text("days").alias("days"),
         clean_text("time_slot").alias("time_slot"),
         clean_text("course").alias("course"),
-        "class_nbr",
-        "enrolled",
+        *extra,
     )
     keep = (
         F.col("term").isNotNull()

@@ -118,7 +118,7 @@ def parse_class_lines_quoted(lines: DataFrame) -> DataFrame:
     """Class export lines read as quoted CSV: a field that starts with a double
     quote runs to its closing quote, may hold commas and loses its quotes."""
     body = _body(F.col("text"))
-    tokens = F.regexp_extract_all(body, F.lit(_QUOTED_FIELD), 1)
+    tokens = F.regexp_extract_all(F.col("body"), F.lit(_QUOTED_FIELD), 1)
     unquoted = F.transform(
         tokens,
         lambda x: F.when(
