@@ -112,44 +112,56 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def activity_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Runs of a section's changes with at most ``gap_minutes`` between neighbours.
-
-    Redelivered copies share their update_id and event time, so counting
-    distinct update_ids per bucket removes them. Changes are first reduced to
-    (section, bucket) summaries, where a bucket
-    is a ``gap_minutes``-long slice of event time. Two changes in one bucket
-    are never more than the gap apart, so a session can only break between
-    consecutive non-empty buckets: where the next bucket's first change comes
-    more than the gap after the previous bucket's last. The window then runs
-    over bucket summaries, whose number per section is bounded by the time
-    span, not by the number of changes.
-    """
+def bucket_summaries(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                     distinct: bool = True) -> DataFrame:
+    """Per section and ``gap_minutes``-long bucket of event time: first and last
+    event_time and the number of changes (distinct update_ids when ``distinct``)."""
     gap = gap_minutes * 60 * 1_000_000
-    buckets = (
-        changes.where(F.col("op").isNotNull())
-        .withColumn("bucket", F.floor(micros("event_time") / gap))
+    n = F.count_distinct("update_id") if distinct else F.count("*")
+    return (
+        changes.withColumn("bucket", F.floor(micros("event_time") / gap))
         .groupBy(*SECTION, "bucket")
         .agg(
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
-            F.count_distinct("update_id").alias("n"),
+            n.alias("n"),
         )
     )
+
+
+def sessions_from_buckets(buckets: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions from bucket summaries: a session breaks between consecutive
+    non-empty buckets when the next one's first change comes more than the
+    gap after the previous one's last."""
+    gap = gap_minutes * 60 * 1_000_000
     w = Window.partitionBy(*SECTION).orderBy("bucket")
-    prev_last = F.lag("last").over(w)
     starts = F.when(
         F.col("prev_last").isNull()
         | (F.expr("timestampdiff(MICROSECOND, prev_last, first)") > gap),
         1,
     ).otherwise(0)
     sessions = (
-        buckets.withColumn("prev_last", prev_last)
+        buckets.withColumn("prev_last", F.lag("last").over(w))
         .withColumn("starts", starts)
         .withColumn("session", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
     return sessions.groupBy(*SECTION, "session").agg(
         F.min("first").alias("session_start"),
         F.max("last").alias("session_end"),
-        F.sum("n").alias("n_updates"),
+        F.sum("n").cast("bigint").alias("n_updates"),
     ).drop("session")
+
+
+def activity_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Runs of a section's changes with at most ``gap_minutes`` between neighbours.
+
+    Redelivered copies share their update_id and event time, so counting
+    distinct update_ids per bucket removes them. Changes are first reduced to
+    (section, bucket) summaries, where a bucket is a ``gap_minutes``-long
+    slice of event time. Two changes in one bucket are never more than the
+    gap apart, so a session can only break between consecutive non-empty
+    buckets. The window then runs over bucket summaries, whose number per
+    section is bounded by the time span, not by the number of changes.
+    """
+    valid = changes.where(F.col("op").isNotNull())
+    return sessions_from_buckets(bucket_summaries(valid, gap_minutes), gap_minutes)
