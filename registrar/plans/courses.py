@@ -17,10 +17,6 @@ RANKING_LAST_TERM_ID = 2168
 CLASS_SIZE_FIRST_TERM_ID = 1951
 
 
-def _ranking_order() -> list:
-    return [F.desc("avg_enrolled"), F.asc("course")]
-
-
 def _totals(spark: SparkSession, tables_dir: str, last: int | None = RANKING_LAST_TERM_ID) -> DataFrame:
     rows = counted_enrolment(class_schedule(spark, tables_dir), last=last)
     return enrolment.offering_totals(rows)
@@ -52,12 +48,19 @@ SELECT course, (sum(total) // count(*))::BIGINT AS avg_enrolled, count(*)::BIGIN
 FROM t GROUP BY course"""
 
 
+def ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(avg_enrolled, course) of every course as a lazy DataFrame, not written or sorted."""
+    return enrolment.course_averages(_totals(spark, tables_dir)).select("avg_enrolled", "course")
+
+
+def ranking_order() -> list:
+    """Descending average enrolment, ties by course in binary order."""
+    return [F.desc("avg_enrolled"), F.asc("course")]
+
+
 def course_enrolment_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All courses by descending average enrolment, written as an ordered report."""
-    averages = enrolment.course_averages(_totals(spark, tables_dir))
-    return written_report(
-        averages.select("avg_enrolled", "course"), "course_enrolment_ranking", _ranking_order()
-    )
+    return written_report(ranking(spark, tables_dir), "course_enrolment_ranking", ranking_order())
 
 
 COURSE_ENROLMENT_RANKING_SQL = f"""

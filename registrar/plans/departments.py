@@ -70,12 +70,17 @@ SELECT dept, count(*)::BIGINT AS n, avg(year) AS mean_year, avg(total) AS mean_t
 FROM ({DEPT_COMPLETE_HISTORIES_SQL}) AS h GROUP BY dept"""
 
 
+def last_point_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean-and-latest-point department forecast as a lazy DataFrame, not written."""
+    sums = forecast.line_sums(_complete(spark, tables_dir), DEPT)
+    return forecast.mean_last_point_forecast(sums, DEPT)
+
+
 def dept_enrolment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast 2016-2020 per department from the line through the series mean and its
     latest point, written as a report ordered by dept, year."""
-    sums = forecast.line_sums(_complete(spark, tables_dir), DEPT)
     return written_report(
-        forecast.mean_last_point_forecast(sums, DEPT), "dept_enrolment_forecast", [DEPT, "year"]
+        last_point_forecast(spark, tables_dir), "dept_enrolment_forecast", [DEPT, "year"]
     )
 
 

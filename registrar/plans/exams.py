@@ -39,11 +39,14 @@ def distinct_exam_offerings(spark: SparkSession, tables_dir: str) -> DataFrame:
 DISTINCT_EXAM_OFFERINGS_SQL = f"SELECT * FROM {_EXAM_OFFERINGS} AS e"
 
 
+def mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offerings in exactly one of the two schedules as a lazy DataFrame, not written."""
+    return offerings.schedule_mismatches(_presence(spark, tables_dir))
+
+
 def exam_schedule_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offerings in exactly one of class schedule and exam schedule, written as a report."""
-    return written_report(
-        offerings.schedule_mismatches(_presence(spark, tables_dir)), "exam_schedule_mismatches"
-    )
+    return written_report(mismatches(spark, tables_dir), "exam_schedule_mismatches")
 
 
 EXAM_SCHEDULE_MISMATCHES_SQL = f"""

@@ -46,13 +46,17 @@ SELECT COALESCE(g.room, h.room) AS room, COALESCE(g.day, h.day) AS day,
 FROM grid g FULL OUTER JOIN hits h USING (room, day, time_slot)"""
 
 
+def spring_vacancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spring 2016 vacancy per room as a lazy DataFrame, not written."""
+    return rooms.room_vacancy(_spring_bookings(spark, tables_dir))
+
+
 def room_vacancy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spring 2016 vacancy per room, hyphenated days meaning Monday to Friday.
 
     Written as a report ascending by room into a new folder.
     """
-    vacancy = rooms.room_vacancy(_spring_bookings(spark, tables_dir))
-    return written_report(vacancy, "room_vacancy_report", ["room"])
+    return written_report(spring_vacancy(spark, tables_dir), "room_vacancy_report", ["room"])
 
 
 def _vacancy_sql(b: str, keys: str = "") -> str:
@@ -120,8 +124,7 @@ GROUP BY g.day, g.time_slot, n.n_rooms"""
 
 def building_vacancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spring 2016 vacancy summarised per building."""
-    vacancy = rooms.room_vacancy(_spring_bookings(spark, tables_dir))
-    return rooms.building_vacancy(vacancy)
+    return rooms.building_vacancy(spring_vacancy(spark, tables_dir))
 
 
 BUILDING_VACANCY_SQL = f"""
