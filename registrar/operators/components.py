@@ -1,14 +1,16 @@
 """Cross-listed course groups: connected components of courses sharing a room slot.
 
 Two courses are linked when rows of each book the same (term, room, day,
-time_slot). Components are found by min-label propagation over the bipartite
-graph of slots and courses; no pairs of courses are ever generated, so a
-slot shared by many courses costs one row per course, not one per pair.
+time_slot). No pairs of courses are ever generated: each slot shared by two or
+more courses contributes star edges from every member to the slot's smallest
+title, one edge per member, which links the same courses as all pairs would.
 
-Each round sends every course's label to its slots (minimum per slot) and
-back (minimum per course); the loop stops when no label changes, after at
-most the graph's diameter in rounds. Labels are checkpointed every round to
-cut the lineage.
+Components are then found on that course graph by min-label propagation with
+pointer jumping: each round a course takes the smallest label among itself,
+its neighbours and its label's own label. Rounds stop when no label changes,
+which takes a number of rounds that grows with the logarithm of the graph's
+diameter rather than with the diameter itself. Each round's labels are
+written as a table under ``spark.checkpoint.dir``, cutting the lineage.
 """
 
 from __future__ import annotations
@@ -16,52 +18,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.session import ensure_checkpoint_dir
+from registrar.session import new_folder
 
 _SLOT = ("term", "room", "day", "time_slot")
 
 
 def slot_memberships(booked: DataFrame) -> DataFrame:
-    """Distinct (term, room, day, time_slot, course) rows of slots booked by at
-    least two distinct courses."""
-    members = booked.where(F.col("course").isNotNull()).select(*_SLOT, "course").distinct()
-    shared = (
+    """Distinct (term, room, day, time_slot, course) rows of booked slots."""
+    return booked.where(F.col("course").isNotNull()).select(*_SLOT, "course").distinct()
+
+
+def star_edges(members: DataFrame) -> DataFrame:
+    """Undirected edges (a, b) from each member of a multi-course slot to its smallest title."""
+    heads = (
         members.groupBy(*_SLOT)
-        .agg(F.count("*").alias("n"))
+        .agg(F.min("course").alias("head"), F.count("*").alias("n"))
         .where(F.col("n") >= 2)
-        .select(*_SLOT)
+        .drop("n")
+    )
+    arcs = (
+        members.join(heads, list(_SLOT))
+        .where(F.col("course") != F.col("head"))
+        .select(F.col("course").alias("a"), F.col("head").alias("b"))
     )
-    return members.join(shared, list(_SLOT), "left_semi")
+    return arcs.unionByName(arcs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
 def connected_courses(members: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(course, group_id, group_size): group_id is the smallest title in binary order."""
+    """(course, group_id, group_size) for courses linked to at least one other course;
+    group_id is the smallest title of the group in binary order."""
     spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.checkpoint()
-    labels = members.select("course", F.col("course").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        slot_min = (
-            members.join(labels, "course")
-            .groupBy(*_SLOT)
-            .agg(F.min("label").alias("label"))
+    work = new_folder(spark, "work", "course_groups")
+    star_edges(members).write.parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
+    labels = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
+    labels = labels.withColumnRenamed("a", "course")
+    for i in range(max_rounds):
+        path = f"{work}/labels-{i}"
+        labels.write.parquet(path)
+        labels = spark.read.parquet(path)
+        neighbour = (
+            edges.join(labels.withColumnRenamed("course", "b"), "b")
+            .groupBy("a")
+            .agg(F.min("label").alias("n_label"))
+            .withColumnRenamed("a", "course")
         )
+        jump = labels.alias("l").join(
+            labels.select(F.col("course").alias("label"), F.col("label").alias("j_label")), "label"
+        ).select("course", "j_label")
         updated = (
-            members.join(slot_min, list(_SLOT))
-            .groupBy("course")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+            labels.join(neighbour, "course")
+            .join(jump, "course")
+            .select("course", F.least("label", "n_label", "j_label").alias("label"))
         )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "course")
-            .where(F.col("u.label") < F.col("l.label"))
-            .limit(1)
-            .count()
+        changed = updated.alias("u").join(labels.alias("l"), "course").where(
+            F.col("u.label") < F.col("l.label")
         )
-        labels = updated
-        if changed == 0:
+        if changed.isEmpty():
             break
+        labels = updated
     else:
         raise RuntimeError(f"course groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))

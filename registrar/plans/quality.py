@@ -16,8 +16,10 @@ def clean_class_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by term_id (null term_id in its own partition). Each run publishes a
     new version, replacing the table for readers in one step."""
     clean = quality.clean_schedule(class_schedule(spark, tables_dir))
+    # Rebalance on the partition column: few files per term, and adaptive
+    # execution splits a term that holds many rows over several tasks.
     version = write_version(
-        clean,
+        clean.hint("rebalance", "term_id"),
         f"{shared_root(spark)}/tables/clean_class_schedule",
         lambda writer, path: writer.partitionBy("term_id").parquet(path),
     )

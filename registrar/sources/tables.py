@@ -2,6 +2,12 @@
 
 Jobs read them through ``read_table`` and select only the columns they use,
 so Parquet scans prune columns and receive pushed filters.
+
+A large table spans many files and row groups, so its scan already has more
+tasks than the cluster has cores. A small table may be a single row group,
+which Spark reads in one task; ``read_table`` then spreads the rows
+round-robin over the cluster's cores, so the per-row work that follows (trimming,
+parsing, day expansion, partial aggregation) does not run on one core.
 """
 
 from __future__ import annotations
@@ -22,5 +28,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One registrar table as a DataFrame."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One registrar table as a DataFrame, spread over the cores when its scan
+    would use fewer tasks than there are cores."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
