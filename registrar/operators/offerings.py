@@ -43,6 +43,11 @@ def offering_presence(
     )
 
 
+def union_offerings(offered: DataFrame, examined: DataFrame) -> DataFrame:
+    """Union all of two (term, course) sets, keeping repeats."""
+    return offered.select("term", "course").unionByName(examined.select("term", "course"))
+
+
 def schedule_mismatches(presence: DataFrame) -> DataFrame:
     """Offerings present in exactly one of the two tables (symmetric difference)."""
     return presence.where(F.col("has_class") != F.col("has_exam")).select("term", "course")

@@ -91,14 +91,16 @@ def room_vacancy(booked: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def room_slot_grid(booked: DataFrame) -> DataFrame:
+    """(room, day, time_slot): the 60 grid slots of every room present, generated
+    per distinct room from a literal array rather than joined."""
+    return booked.select("room").distinct().select("room", F.inline(grid_pairs()))
+
+
 def slot_occupancy(booked: DataFrame) -> DataFrame:
     """(room, day, time_slot, n_bookings): all 60 grid slots of every room plus
     its booked off-grid slots; free slots count 0."""
-    grid = (
-        booked.select("room")
-        .distinct()
-        .select("room", F.inline(grid_pairs()), F.lit(0).alias("b"))
-    )
+    grid = room_slot_grid(booked).withColumn("b", F.lit(0))
     hits = booked.where(F.col("day").isNotNull()).select(*_SLOT_KEYS, F.lit(1).alias("b"))
     return (
         grid.unionByName(hits)
