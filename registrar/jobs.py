@@ -8,7 +8,17 @@ approximate, or which need iteration, have no entry and are tested another way.
 
 from __future__ import annotations
 
-from registrar.plans import courses, departments, exams, feed, lines, quality, reports_run, rooms
+from registrar.plans import (
+    courses,
+    departments,
+    exams,
+    feed,
+    lines,
+    planning,
+    quality,
+    reports_run,
+    rooms,
+)
 
 JOBS = {
     # rooms and the weekly grid
@@ -87,11 +97,15 @@ JOBS = {
     "late_updates_report": feed.late_updates_report,
     "section_enrolment_sessions": feed.section_enrolment_sessions,
     "incremental_schedule_load": feed.incremental_schedule_load,
-    # all five original reports in one run
+    # planning summaries
+    "meeting_pattern_mix": planning.meeting_pattern_mix,
+    "term_enrolment_summary": planning.term_enrolment_summary,
+    "dept_enrolment_share": planning.dept_enrolment_share,
+    # the five timetable reports in one run
     "timetable_reports_run": reports_run.timetable_reports_run,
 }
 
-_MODULES = (courses, departments, exams, feed, lines, quality, rooms)
+_MODULES = (courses, departments, exams, feed, lines, planning, quality, rooms)
 
 REFERENCE_SQL = {
     name: getattr(module, f"{name.upper()}_SQL")
