@@ -42,9 +42,18 @@ def _reason_sql() -> str:
 _CLASSIFIED = f"(SELECT *, {_reason_sql()} AS reason FROM {_layout_lines(('class', 'exam', 'dept'))} AS l)"
 
 
-def _quarantine(spark: SparkSession, lines: DataFrame, name: str = "quarantine_schedule_lines") -> str:
-    """Write rejected lines as a new version of the quarantine table; returns its path."""
-    return write_version(parse.rejected_lines(lines), f"{shared_root(spark)}/tables/{name}")
+def _quarantine(
+    spark: SparkSession,
+    lines: DataFrame,
+    layouts: tuple[str, ...] = tuple(parse.LAYOUTS),
+    name: str = "quarantine_schedule_lines",
+) -> str:
+    """Write the rejected lines of ``layouts`` as a new version of the quarantine
+    table ``name``; returns the version path."""
+    rejected = parse.rejected_lines(lines).where(
+        F.split_part("file", F.lit("/"), F.lit(2)).isin(*layouts)
+    )
+    return write_version(rejected, f"{shared_root(spark)}/tables/{name}")
 
 
 def parse_class_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +129,7 @@ FROM {_CLASSIFIED} AS c GROUP BY ALL"""
 def room_vacancy_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spring 2016 room vacancy run end to end from raw class export lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    _quarantine(spark, lines, ("class",), "room_vacancy_from_lines_quarantine")
     meetings = rooms.scheduled_meetings(parse.parse_class_lines(lines), rooms.SPRING_2016)
     vacancy = rooms.room_vacancy(rooms.bookings(meetings))
     return written_report(vacancy, "room_vacancy_from_lines", ["room"])
@@ -138,7 +147,7 @@ SELECT room, ((60 - count(DISTINCT (day, time_slot))) * 100) // 60 AS vacancy_pc
 def exam_schedule_mismatches_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offerings of terms 2119-2161 on exactly one side, from raw class and exam lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    _quarantine(spark, lines, ("class", "exam"), "exam_schedule_mismatches_from_lines_quarantine")
     presence = offerings.offering_presence(
         parse.parse_class_lines(lines), parse.parse_exam_lines(lines)
     )
@@ -159,7 +168,7 @@ UNION ALL
 def course_enrolment_ranking_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All courses by average enrolment per offering, terms up to 2168, from raw class lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    _quarantine(spark, lines, ("class",), "course_enrolment_ranking_from_lines_quarantine")
     rows = counted_enrolment(parse.parse_class_lines(lines), last=2168)
     averages = enrolment.course_averages(enrolment.offering_totals(rows))
     return written_report(
@@ -179,7 +188,7 @@ ORDER BY avg_enrolled DESC, course"""
 def large_course_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term from 1951 on: courses and courses with a section of 30 or more, from raw lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    _quarantine(spark, lines, ("class",), "large_course_report_from_lines_quarantine")
     rows = offering_rows(parse.parse_class_lines(lines), first=1951)
     report = class_size.large_course_report(class_size.section_counts(rows))
     return written_report(report, "large_course_report_from_lines", ["term"])
@@ -196,7 +205,7 @@ FROM c GROUP BY term"""
 def dept_enrolment_forecast_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department forecast (line through mean and latest point) from raw department lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    _quarantine(spark, lines, ("dept",), "dept_enrolment_forecast_from_lines_quarantine")
     totals = forecast.year_totals(parse.parse_dept_lines(lines), "dept")
     series = forecast.complete_histories(totals, "dept", 10)
     result = forecast.mean_last_point_forecast(forecast.line_sums(series, "dept"), "dept")
@@ -217,6 +226,6 @@ DEPT_ENROLMENT_FORECAST_FROM_LINES_SQL = sql.line_forecast(
 )
 
 
-def current_quarantine(spark: SparkSession) -> DataFrame:
-    """The newest quarantine table written by any of the line jobs."""
-    return read_current(spark, f"{shared_root(spark)}/tables/quarantine_schedule_lines")
+def current_quarantine(spark: SparkSession, name: str = "quarantine_schedule_lines") -> DataFrame:
+    """The newest published version of a quarantine table written by the line jobs."""
+    return read_current(spark, f"{shared_root(spark)}/tables/{name}")

@@ -2,7 +2,7 @@
 
 Each reader returns the positions the jobs use as raw text columns, reading
 every field as a string with no quoting by default, so a comma inside a title
-cuts it as the original exports were split. ``clean_records`` then trims,
+cuts it, as the exports have always been split. ``clean_records`` then trims,
 types and keeps the rows whose required fields are usable; the readers never
 drop rows themselves, since each report requires different fields.
 """

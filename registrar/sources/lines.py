@@ -11,8 +11,8 @@ second '/'-separated part of the file path:
   dept at 4, enrolled at 9.
 
 One trailing carriage return is dropped before splitting. By default fields
-are split on every delimiter with no quote handling, as the original jobs
-split them, so a comma inside a class title cuts the title and shifts the
+are split on every delimiter with no quote handling, as the exports have
+always been split, so a comma inside a class title cuts the title and shifts the
 later fields. ``parse_class_lines_quoted`` reads double-quoted fields instead.
 
 Every line of a known layout is either parsed or rejected with a reason

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from registrar.operators import changes
 from registrar.session import stable_folder
@@ -40,14 +41,12 @@ def deduplicated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_appended(spark, table, stream.schema)
 
 
-def section_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every section in the feed, kept as an upserted table."""
-    table, checkpoint = _folders(spark, "section_state", FEED, tables_dir)
+def _section_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = changes.valid_changes(stream_table(spark, tables_dir, FEED)).dropDuplicates(
         ["update_id"]
     )
     order = F.struct("event_time", "update_id")
-    state = valid.groupBy(*changes.SECTION).agg(
+    return valid.groupBy(*changes.SECTION).agg(
         F.max_by(F.struct("enrolled", "op", "event_time"), order).alias("s"),
         F.count("*").alias("n_updates"),
     ).select(
@@ -57,10 +56,27 @@ def section_state(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("s.event_time").alias("last_event_time"),
         "n_updates",
     )
+
+
+def section_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every section in the feed, kept as an upserted table.
+
+    Brings the table up to date with the changes that have arrived, then
+    returns it.
+    """
+    table, checkpoint = _folders(spark, "section_state", FEED, tables_dir)
+    state = _section_state_stream(spark, tables_dir)
     upsert_table(state, table, checkpoint)
     return read_upserted(spark, table, state.schema, changes.SECTION)
 
 
+def follow_section_state(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> StreamingQuery:
+    """Keep the section state table current as changes arrive, on a processing-time
+    trigger; shares its checkpoint and table with ``section_state``, which reads it."""
+    table, checkpoint = _folders(spark, "section_state", FEED, tables_dir)
+    return upsert_table(_section_state_stream(spark, tables_dir), table, checkpoint, every)
+
+
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct changes per event-time hour and op, late changes counted in their hour."""
     table, checkpoint = _folders(spark, "hourly_counts", FEED, tables_dir)

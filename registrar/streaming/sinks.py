@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -58,20 +59,29 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def upsert_table(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation, writing each micro-batch to ``path/batch_id=N``."""
+def upsert_table(
+    stream: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Run an update-mode aggregation, writing each micro-batch to ``path/batch_id=N``.
+
+    Without ``every`` the query processes what has arrived and returns when
+    done; with ``every`` (such as ``"1 minute"``) it keeps running on that
+    trigger and the returned query is still active.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def read_upserted(

@@ -102,3 +102,23 @@ def test_live_report_covers_registration_terms(spark, tables):
     applied = feed.apply_updates_to_schedule(spark, tables)
     terms = {r[0] for r in rows(applied.where("term_id >= 2159").select(F.trim("term")).distinct())}
     assert {t for t, *_ in live} <= terms
+
+
+def test_union_of_distinct_offerings_counts_mismatches_once(spark, tables):
+    from registrar.operators import offerings
+
+    offered = offerings.distinct_offerings(common.class_schedule(spark, tables))
+    examined = offerings.distinct_offerings(common.exam_schedule(spark, tables))
+    union = offerings.union_offerings(offered, examined)
+    once = union.groupBy("term", "course").count().where("count = 1").drop("count")
+    assert same_rows(rows(once), rows(exams.exam_schedule_mismatches(spark, tables)))
+
+
+def test_flagged_sections_sum_to_large_counts(spark, tables):
+    from registrar.operators.sections import offering_rows
+
+    flagged = class_size.flag_large_sections(offering_rows(common.class_schedule(spark, tables), first=1951))
+    summed = flagged.groupBy("term", "course").agg(
+        F.count("*").alias("n_sections"), F.sum("is_large").cast("bigint").alias("n_large_sections")
+    )
+    assert same_rows(rows(summed), rows(courses.course_section_counts(spark, tables)))

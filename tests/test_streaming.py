@@ -103,3 +103,20 @@ def test_incremental_schedule_load_appends_each_row_once(spark, tmp_path):
     write_table(tmp_path, "class_schedule", [a, b, c, late], "class_schedule-0002.parquet")
     got = rows(feed.incremental_schedule_load(spark, tables))
     assert len(got) == 4
+
+
+def test_followed_state_refreshes_while_running(spark, tmp_path):
+    from registrar.streaming import feed as streams
+
+    tables = write_tables(tmp_path, enrolment_updates=FIRST)
+    query = streams.follow_section_state(spark, tables, every="1 second")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path, "enrolment_updates", SECOND, "enrolment_updates-0002.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    state = {r[1]: (r[2], r[3], r[5]) for r in rows(feed.current_section_enrolment(spark, tables))}
+    assert state == {10: (12, False, 3), 11: (20, False, 2), 12: (4, False, 3)}
+    live = rows(feed.live_large_course_report(spark, tables))
+    assert live == []

@@ -1,4 +1,4 @@
-"""The five original reports on a small hand-built timetable with the awkward cases:
+"""The five main reports on a small hand-built timetable with the awkward cases:
 hyphenated days, off-grid and weekend bookings, double bookings, placeholders,
 a title with a comma, unparsable and negative enrolment, and term-range bounds."""
 
@@ -137,3 +137,9 @@ def test_large_course_report_from_lines(spark, timetable):
 def test_header_line_is_quarantined(spark, timetable):
     got = rows(lines.quarantine_schedule_lines(spark, timetable))
     assert [(f, n, reason) for f, n, reason, _ in got] == [("extract/class/a.csv", 1, "bad_id")]
+
+
+def test_line_jobs_quarantine_their_rejected_lines(spark, timetable):
+    lines.large_course_report_from_lines(spark, timetable)
+    got = rows(lines.current_quarantine(spark, "large_course_report_from_lines_quarantine"))
+    assert [(f, n, reason) for f, n, reason, _ in got] == [("extract/class/a.csv", 1, "bad_id")]
