@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from registrar.operators import forecast
 from registrar.plans import sql
-from registrar.plans.common import class_schedule, dept_enrolment, written_report
+from registrar.plans.common import dept_enrolment, written_report
 
 DEPT = "dept"
 BACKTEST_FIT_LAST = 2012

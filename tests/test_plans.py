@@ -3,7 +3,6 @@ aggregation before shuffles and a per-term limit before the shuffle."""
 
 from __future__ import annotations
 
-import pytest
 
 from registrar.operators import rooms
 from registrar.plans import common, courses, exams, rooms as room_jobs
