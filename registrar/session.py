@@ -3,11 +3,14 @@
 Everything lives under the folder named by ``spark.checkpoint.dir``. On a
 cluster that setting must point at storage every executor can reach, so
 written tables and stream checkpoints survive the loss of any executor.
+Only a session with a local master, which runs on one machine, falls back
+to a scratch folder when the setting is unset.
 """
 
 from __future__ import annotations
 
 import datetime
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +19,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails if it is unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A session with a local master runs
+    on one machine, so when the setting is unset there it gets a scratch
+    folder of its own, kept for the rest of the session.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="registrar-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
