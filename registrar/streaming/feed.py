@@ -17,12 +17,16 @@ from registrar.session import stable_folder
 from registrar.sources.tables import table_path
 from registrar.streaming.sinks import (
     append_table,
+    compact_upserted,
     read_appended,
     read_upserted,
     stream_table,
     upsert_table,
 )
 
+# Micro-batches written since the last snapshot before a run compacts its table.
+COMPACT_AFTER = 16
+
 FEED = "enrolment_updates"
 SCHEDULE = "class_schedule"
 
@@ -67,12 +71,21 @@ def section_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "section_state", FEED, tables_dir)
     state = _section_state_stream(spark, tables_dir)
     upsert_table(state, table, checkpoint)
+    compact_upserted(spark, table, state.schema, changes.SECTION, COMPACT_AFTER)
     return read_upserted(spark, table, state.schema, changes.SECTION)
 
 
+def read_section_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The section state table as it stands, without running the stream; use it
+    while ``follow_section_state`` keeps the table current."""
+    table, _ = _folders(spark, "section_state", FEED, tables_dir)
+    return read_upserted(spark, table, _section_state_stream(spark, tables_dir).schema, changes.SECTION)
+
+
 def follow_section_state(spark: SparkSession, tables_dir: str, every: str = "1 minute") -> StreamingQuery:
     """Keep the section state table current as changes arrive, on a processing-time
-    trigger; shares its checkpoint and table with ``section_state``, which reads it."""
+    trigger. It shares its checkpoint and table with ``section_state``; while it
+    runs, read the table with ``read_section_state``."""
     table, checkpoint = _folders(spark, "section_state", FEED, tables_dir)
     return upsert_table(_section_state_stream(spark, tables_dir), table, checkpoint, every)
 
@@ -89,6 +102,7 @@ def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("w.start").alias("window_start"), "op", "n_updates")
     )
     upsert_table(counts, table, checkpoint)
+    compact_upserted(spark, table, counts.schema, ("window_start", "op"), COMPACT_AFTER)
     return read_upserted(spark, table, counts.schema, ("window_start", "op"))
 
 
@@ -101,7 +115,9 @@ def session_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
         feed.where(F.col("op").isNotNull()).dropDuplicates(["update_id"]), distinct=False
     )
     upsert_table(buckets, table, checkpoint)
-    return read_upserted(spark, table, buckets.schema, (*changes.SECTION, "bucket"))
+    keys = (*changes.SECTION, "bucket")
+    compact_upserted(spark, table, buckets.schema, keys, COMPACT_AFTER)
+    return read_upserted(spark, table, buckets.schema, keys)
 
 
 def incremental_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ keyed by the grouping columns: every micro-batch holds the current values of
 the keys it changed and is written to its own ``batch_id=N`` folder
 (re-running a batch after a failure rewrites the same folder), and
 ``read_upserted`` takes each key's row from its newest batch.
+``compact_upserted`` publishes the current table as a snapshot; reads then
+start from the newest snapshot and only the batches written after it, so read
+cost stays bounded while a stream runs for a long time.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from registrar.sources.tables import table_path
+from registrar.sources.versioned import current_version, write_version
+
+_BATCH = re.compile(r"/batch_id=(\d+)/")
 
 
 def stream_table(
@@ -84,20 +91,79 @@ def upsert_table(
     return query
 
 
+def _snapshot_root(path: str) -> str:
+    return f"{path}/_compacted"
+
+
+def _batch_ids(batches: DataFrame) -> set[int]:
+    """Micro-batch ids present in an upsert table, from its file listing only."""
+    return {int(m.group(1)) for f in batches.inputFiles() if (m := _BATCH.search(f))}
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    try:
+        version = current_version(spark, _snapshot_root(path))
+    except (FileNotFoundError, AnalysisException):
+        return None
+    return spark.read.schema(
+        T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    ).parquet(version)
+
+
+def _rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Snapshot rows plus the micro-batches written after the snapshot."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        batches = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return None
+    snapshot = _latest_snapshot(spark, path, schema)
+    if snapshot is None:
+        return batches
+    upto = snapshot.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return batches
+    return snapshot.unionByName(batches.where(F.col("batch_id") > upto))
+
+
 def read_upserted(
     spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
     """Current table of an upsert sink: each key's row from its newest batch."""
     values = [f.name for f in schema.fields if f.name not in keys]
-    try:
-        batches = spark.read.schema(
-            T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        ).parquet(path)
-    except AnalysisException:
+    rows = _rows(spark, path, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v")
-    )
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
         *schema.fieldNames()
     )
+
+
+def compact_upserted(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    min_batches: int = 1,
+) -> bool:
+    """Publish the current table as a snapshot when at least ``min_batches``
+    micro-batches were written since the last one; later reads start from the
+    snapshot and skip the batches it covers. Returns whether it compacted."""
+    rows = _rows(spark, path, schema)
+    if rows is None:
+        return False
+    batches = spark.read.schema(
+        T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    ).parquet(path)
+    ids = _batch_ids(batches)
+    snapshot = _latest_snapshot(spark, path, schema)
+    upto = snapshot.agg(F.max("batch_id")).first()[0] if snapshot is not None else None
+    newer = sorted(i for i in ids if upto is None or i > upto)
+    if len(newer) < min_batches:
+        return False
+    current = read_upserted(spark, path, schema, keys).withColumn(
+        "batch_id", F.lit(newer[-1]).cast("bigint")
+    )
+    write_version(current, _snapshot_root(path))
+    return True

@@ -114,9 +114,28 @@ def test_followed_state_refreshes_while_running(spark, tmp_path):
         query.processAllAvailable()
         write_table(tmp_path, "enrolment_updates", SECOND, "enrolment_updates-0002.parquet")
         query.processAllAvailable()
+        following = rows(streams.read_section_state(spark, tables))
     finally:
         query.stop()
+    assert {r[1]: r[2] for r in following} == {10: 12, 11: 20, 12: 4}
     state = {r[1]: (r[2], r[3], r[5]) for r in rows(feed.current_section_enrolment(spark, tables))}
     assert state == {10: (12, False, 3), 11: (20, False, 2), 12: (4, False, 3)}
     live = rows(feed.live_large_course_report(spark, tables))
     assert live == []
+
+
+def test_compacted_state_reads_the_same(spark, tmp_path):
+    from registrar.streaming import feed as streams
+    from registrar.streaming.sinks import compact_upserted
+
+    tables = write_tables(tmp_path, enrolment_updates=FIRST)
+    feed.current_section_enrolment(spark, tables)
+    table, _ = streams._folders(spark, "section_state", streams.FEED, tables)
+    schema = feed.current_section_enrolment(spark, tables).schema
+    assert compact_upserted(spark, table, schema, changes.SECTION, min_batches=1)
+    assert not compact_upserted(spark, table, schema, changes.SECTION, min_batches=1)
+    write_table(tmp_path, "enrolment_updates", SECOND, "enrolment_updates-0002.parquet")
+    after = rows(feed.current_section_enrolment(spark, tables))
+    assert same_rows(after, rows(_batch_state(spark, tmp_path / "batch", FIRST + SECOND)))
+    assert compact_upserted(spark, table, schema, changes.SECTION, min_batches=1)
+    assert same_rows(rows(feed.current_section_enrolment(spark, tables)), after)
