@@ -9,6 +9,7 @@ and any failing report fails the whole run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -44,10 +45,16 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     taken = [path for _, path, _, _ in targets if _exists(spark, path)]
     if taken:
         raise FileExistsError(f"output folders already exist: {taken}")
-    summary = []
-    for name, path, frame, order in targets:
+
+    def run(target) -> tuple[str, int, str]:
+        name, path, frame, order = target
         write_tsv(frame(spark, tables_dir), path, order() or None)
-        summary.append((name, spark.read.text(path).count(), path))
+        return name, spark.read.text(path).count(), path
+
+    # The reports are independent, so their Spark jobs are submitted from
+    # separate threads and share the cluster; the first failure fails the run.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        summary = list(pool.map(run, targets))
     return spark.createDataFrame(summary, "report string, rows_written bigint, path string")
 
 

@@ -81,3 +81,14 @@ def test_reports_run_writes_five_folders_and_refuses_reuse(spark, small_dir, tmp
         assert spark.read.text(path).count() == n
     with pytest.raises(FileExistsError):
         reports_run.run_reports(spark, small_dir, out)
+
+
+def test_reports_run_fails_when_a_report_fails(spark, tmp_path):
+    from tables import write_table
+
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("class_schedule", "exam_schedule"):
+        write_table(tables, name, [])
+    with pytest.raises(Exception):
+        reports_run.run_reports(spark, str(tables), str(tmp_path / "run"))
