@@ -37,7 +37,7 @@ def write_tsv(
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a report folder written by ``write_tsv`` back with an explicit schema."""
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = T.StructType.fromDDL(schema)
     fields = F.split(F.col("value"), "\t", -1)
     cols = []
     for i, field in enumerate(schema.fields):
