@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from registrar.functions.rows import row_digest
 from registrar.operators import changes
 from registrar.session import stable_folder
 from registrar.sources.tables import table_path
@@ -124,9 +125,7 @@ def incremental_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class schedule extracts appended as they arrive, each distinct row value once."""
     table, checkpoint = _folders(spark, "incremental", SCHEDULE, tables_dir)
     stream = stream_table(spark, tables_dir, SCHEDULE, files_per_batch=1)
-    # The state keeps one 32-byte digest per distinct row instead of the row:
-    # the digest of the row's JSON form, in which nulls and text are unambiguous.
-    digest = F.sha2(F.to_json(F.struct(*stream.columns)), 256)
-    distinct = stream.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
+    # The state keeps one 32-byte digest per distinct row instead of the row.
+    distinct = stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"]).drop("_row")
     append_table(distinct, table, checkpoint)
     return read_appended(spark, table, stream.schema)

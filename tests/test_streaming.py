@@ -139,3 +139,12 @@ def test_compacted_state_reads_the_same(spark, tmp_path):
     assert same_rows(after, rows(_batch_state(spark, tmp_path / "batch", FIRST + SECOND)))
     assert compact_upserted(spark, table, schema, changes.SECTION, min_batches=1)
     assert same_rows(rows(feed.current_section_enrolment(spark, tables)), after)
+
+
+def test_incremental_load_tells_apart_rows_a_microsecond_apart(spark, tmp_path):
+    base = section(2161, "Spring 2016", "Hall 1", "M", "10:00AM - 10:59AM", "Algebra", "5", 1,
+                   extracted_at=datetime.datetime(2016, 1, 5, 9, 0, 0, 123456))
+    near = dict(base, extracted_at=datetime.datetime(2016, 1, 5, 9, 0, 0, 123457))
+    tables = write_tables(tmp_path, class_schedule=[base, near, base])
+    got = rows(feed.incremental_schedule_load(spark, tables))
+    assert sorted(r[9] for r in got) == [base["extracted_at"], near["extracted_at"]]
