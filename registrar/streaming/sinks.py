@@ -8,9 +8,10 @@ keyed by the grouping columns: every micro-batch holds the current values of
 the keys it changed and is written to its own ``batch_id=N`` folder
 (re-running a batch after a failure rewrites the same folder), and
 ``read_upserted`` takes each key's row from its newest batch.
-``compact_upserted`` publishes the current table as a snapshot; reads then
-start from the newest snapshot and only the batches written after it, so read
-cost stays bounded while a stream runs for a long time.
+``compact_upserted`` publishes the current table as a snapshot, and later
+batches go to a new generation folder; reads then list and read only the
+newest snapshot and the batches written after it, so read cost stays bounded
+while a stream runs for a long time.
 """
 
 from __future__ import annotations
@@ -69,15 +70,17 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def upsert_table(
     stream: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Run an update-mode aggregation, writing each micro-batch to ``path/batch_id=N``.
+    """Run an update-mode aggregation, writing each micro-batch to its own folder.
 
-    Without ``every`` the query processes what has arrived and returns when
-    done; with ``every`` (such as ``"1 minute"``) it keeps running on that
-    trigger and the returned query is still active.
+    Batches go to the generation folder that follows the newest snapshot (see
+    ``compact_upserted``). Without ``every`` the query processes what has
+    arrived and returns when done; with ``every`` (such as ``"1 minute"``) it
+    keeps running on that trigger and the returned query is still active.
     """
+    generation = _generation(path, _snapshot_upto(stream.sparkSession, path))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{generation}/batch_id={batch_id}")
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -95,34 +98,55 @@ def _snapshot_root(path: str) -> str:
     return f"{path}/_compacted"
 
 
+def _generation(path: str, upto: int | None) -> str:
+    """Folder of the micro-batches written after the snapshot covering ``upto``."""
+    return f"{path}/from-{0 if upto is None else upto + 1}"
+
+
 def _batch_ids(batches: DataFrame) -> set[int]:
-    """Micro-batch ids present in an upsert table, from its file listing only."""
+    """Micro-batch ids present in a generation folder, from its file listing only."""
     return {int(m.group(1)) for f in batches.inputFiles() if (m := _BATCH.search(f))}
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
 def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         version = current_version(spark, _snapshot_root(path))
     except (FileNotFoundError, AnalysisException):
         return None
-    return spark.read.schema(
-        T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    ).parquet(version)
+    return spark.read.schema(_with_batch(schema)).parquet(version)
 
 
-def _rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Snapshot rows plus the micro-batches written after the snapshot."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+def _snapshot_upto(spark: SparkSession, path: str) -> int | None:
+    """Highest micro-batch id the newest snapshot covers, or None without one."""
     try:
-        batches = spark.read.schema(full).parquet(path)
+        version = current_version(spark, _snapshot_root(path))
+    except (FileNotFoundError, AnalysisException):
+        return None
+    return spark.read.parquet(version).agg(F.max("batch_id")).first()[0]
+
+
+def _batches(
+    spark: SparkSession, path: str, schema: T.StructType, upto: int | None
+) -> DataFrame | None:
+    try:
+        return spark.read.schema(_with_batch(schema)).parquet(_generation(path, upto))
     except AnalysisException:
         return None
-    snapshot = _latest_snapshot(spark, path, schema)
+
+
+def _rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The newest snapshot plus the micro-batches written after it."""
+    upto = _snapshot_upto(spark, path)
+    batches = _batches(spark, path, schema, upto)
+    snapshot = _latest_snapshot(spark, path, schema) if upto is not None else None
     if snapshot is None:
         return batches
-    upto = snapshot.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return batches
+    if batches is None:
+        return snapshot
     return snapshot.unionByName(batches.where(F.col("batch_id") > upto))
 
 
@@ -148,18 +172,14 @@ def compact_upserted(
     min_batches: int = 1,
 ) -> bool:
     """Publish the current table as a snapshot when at least ``min_batches``
-    micro-batches were written since the last one; later reads start from the
-    snapshot and skip the batches it covers. Returns whether it compacted."""
-    rows = _rows(spark, path, schema)
-    if rows is None:
+    micro-batches were written since the last one. Later batches go to a new
+    generation folder, so reads list only the snapshot and the batches written
+    after it. Returns whether it compacted."""
+    upto = _snapshot_upto(spark, path)
+    batches = _batches(spark, path, schema, upto)
+    if batches is None:
         return False
-    batches = spark.read.schema(
-        T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    ).parquet(path)
-    ids = _batch_ids(batches)
-    snapshot = _latest_snapshot(spark, path, schema)
-    upto = snapshot.agg(F.max("batch_id")).first()[0] if snapshot is not None else None
-    newer = sorted(i for i in ids if upto is None or i > upto)
+    newer = sorted(i for i in _batch_ids(batches) if upto is None or i > upto)
     if len(newer) < min_batches:
         return False
     current = read_upserted(spark, path, schema, keys).withColumn(

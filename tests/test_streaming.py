@@ -137,6 +137,10 @@ def test_compacted_state_reads_the_same(spark, tmp_path):
     write_table(tmp_path, "enrolment_updates", SECOND, "enrolment_updates-0002.parquet")
     after = rows(feed.current_section_enrolment(spark, tables))
     assert same_rows(after, rows(_batch_state(spark, tmp_path / "batch", FIRST + SECOND)))
+    from pathlib import Path
+
+    generations = sorted(p.name for p in Path(table.removeprefix("file:")).iterdir() if p.name.startswith("from-"))
+    assert generations == ["from-0", "from-1"]
     assert compact_upserted(spark, table, schema, changes.SECTION, min_batches=1)
     assert same_rows(rows(feed.current_section_enrolment(spark, tables)), after)
 
