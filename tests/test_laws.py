@@ -122,3 +122,14 @@ def test_flagged_sections_sum_to_large_counts(spark, tables):
         F.count("*").alias("n_sections"), F.sum("is_large").cast("bigint").alias("n_large_sections")
     )
     assert same_rows(rows(summed), rows(courses.course_section_counts(spark, tables)))
+
+
+def test_streamed_results_equal_batch_results(spark, tables):
+    from registrar.operators import changes
+
+    updates = common.enrolment_updates(spark, tables)
+    assert same_rows(rows(feed.hourly_update_counts(spark, tables)), rows(changes.hourly_counts(updates)))
+    assert same_rows(rows(feed.section_enrolment_sessions(spark, tables)),
+                     rows(changes.activity_sessions(updates)))
+    assert same_rows(rows(feed.current_section_enrolment(spark, tables)),
+                     rows(changes.section_state(changes.valid_changes(updates))))
