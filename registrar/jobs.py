@@ -101,6 +101,7 @@ JOBS = {
     "meeting_pattern_mix": planning.meeting_pattern_mix,
     "term_enrolment_summary": planning.term_enrolment_summary,
     "dept_enrolment_share": planning.dept_enrolment_share,
+    "building_vacancy_by_term": planning.building_vacancy_by_term,
     # the five timetable reports in one run
     "timetable_reports_run": reports_run.timetable_reports_run,
 }

@@ -153,10 +153,10 @@ def building_of(room: F.Column) -> F.Column:
     return F.when(room.contains(" "), F.regexp_extract(room, r"(?s)\A(.*) ", 1)).otherwise(room)
 
 
-def building_vacancy(vacancy: DataFrame) -> DataFrame:
-    """Per building: rooms and mean, lowest and highest room vacancy."""
+def building_vacancy(vacancy: DataFrame, keys=()) -> DataFrame:
+    """Per (keys..., building): rooms and mean, lowest and highest room vacancy."""
     return (
-        vacancy.groupBy(building_of(F.trim(F.col("room"))).alias("building"))
+        vacancy.groupBy(*keys, building_of(F.trim(F.col("room"))).alias("building"))
         .agg(
             F.count("*").alias("n_rooms"),
             F.avg("vacancy_pct").alias("avg_vacancy_pct"),

@@ -81,3 +81,21 @@ WITH t AS (SELECT year, dept, sum(enrolled)::BIGINT AS total
 SELECT year, dept, total, (sum(total) OVER (PARTITION BY year))::BIGINT AS year_total,
        total * 100.0 / sum(total) OVER (PARTITION BY year) AS share_pct
 FROM t"""
+
+
+def building_vacancy_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term and building: rooms and the mean, lowest and highest room vacancy
+    on the 60-slot grid, for comparing how full each building is term by term."""
+    meetings = rooms.scheduled_meetings(class_schedule(spark, tables_dir))
+    vacancy = rooms.room_vacancy(rooms.bookings(meetings), keys=("term",))
+    return rooms.building_vacancy(vacancy, keys=("term",))
+
+
+BUILDING_VACANCY_BY_TERM_SQL = f"""
+WITH v AS (
+  SELECT term, room, ((60 - count(DISTINCT (day, time_slot))) * 100) // 60 AS vacancy_pct
+  FROM {sql.bookings()} AS b GROUP BY ALL)
+SELECT term, CASE WHEN contains(room, ' ') THEN regexp_extract(room, '^(.*) ', 1) ELSE room END AS building,
+       count(*)::BIGINT AS n_rooms, avg(vacancy_pct) AS avg_vacancy_pct,
+       min(vacancy_pct)::BIGINT AS min_vacancy_pct, max(vacancy_pct)::BIGINT AS max_vacancy_pct
+FROM v GROUP BY 1, 2"""
