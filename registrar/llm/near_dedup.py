@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.common import corpus_table, stored
@@ -112,6 +112,11 @@ def mask_of(bits: Sequence[int]) -> int:
     return signed(sum(1 << b for b in bits))
 
 
+def masked(masks: Sequence[int]) -> Column:
+    """A row for each mask: its place and the bits of ``fp`` under it."""
+    return F.posexplode(F.transform(F.array(*map(F.lit, masks)), lambda m: F.col("fp").bitwiseAND(m)))
+
+
 def allot(parts: Sequence[Sequence[int]], pairs: Sequence[float], total: int, distance: int) -> tuple[float, list[int]]:
     """Least cost and each part's threshold (-1: unused), the thresholds plus one adding up to ``distance`` + 1.
 
@@ -121,7 +126,7 @@ def allot(parts: Sequence[Sequence[int]], pairs: Sequence[float], total: int, di
         if threshold < 0:
             return 0.0
         buckets = comb(len(parts[i]), threshold)
-        return buckets * (COMPARISONS_PER_ROW * total + pairs[i] * 2**threshold)
+        return buckets * (COMPARISONS_PER_ROW * max(1, total) + pairs[i] * 2**threshold)
 
     best = {0: (0.0, [])}
     for i in range(len(parts)):
@@ -138,7 +143,7 @@ def bucket_masks(distinct: DataFrame, distance: int) -> list[int]:
     layouts = [grouped_bits(correlation, n) for n in PART_COUNTS]
     masks = [mask_of(p) for parts in layouts for p in parts]
     equal = (
-        distinct.select(F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))).alias("part", "value"))
+        distinct.select(masked(masks).alias("part", "value"))
         .groupBy("part", "value").agg(F.count("*").alias("n"))
         .groupBy("part").agg(F.sum(F.col("n") * (F.col("n") - 1.0) / 2).alias("pairs"), F.sum("n").alias("n"))
     )
@@ -173,7 +178,7 @@ def connect(fps: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
 def links(distinct: DataFrame, distance: int) -> DataFrame:
     """(a, b): verified links between distinct fingerprints ``fp`` that connect every group."""
     masks = bucket_masks(distinct, distance)
-    rows = distinct.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in masks))).alias("mask", "value"))
+    rows = distinct.select("fp", masked(masks).alias("mask", "value"))
     crowded = stored(rows.groupBy("mask", "value").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).drop("n"), "crowded_buckets")
     if not crowded.isEmpty():
         # Members agree on the mask, so linked ones also agree on one of distance + 1 shares of the other bits.
