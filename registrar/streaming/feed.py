@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from registrar.functions.rows import row_digest
 from registrar.operators import changes
 from registrar.session import stable_folder
-from registrar.sources.tables import table_path
 from registrar.streaming.sinks import (
     append_table,
     compact_upserted,
     read_appended,
     read_upserted,
+    source_version,
     stream_table,
     upsert_table,
 )
@@ -34,7 +34,7 @@ SCHEDULE = "class_schedule"
 
 def _folders(spark: SparkSession, job: str, table: str, tables_dir: str) -> tuple[str, str]:
     """Output table and checkpoint of a streaming job, fixed by the job and its source."""
-    base = stable_folder(spark, "streams", job, table_path(tables_dir, table))
+    base = stable_folder(spark, "streams", job, source_version(spark, tables_dir, table))
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -124,7 +124,7 @@ def session_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class schedule extracts appended as they arrive, each distinct row value once."""
     table, checkpoint = _folders(spark, "incremental", SCHEDULE, tables_dir)
-    stream = stream_table(spark, tables_dir, SCHEDULE, files_per_batch=1)
+    stream = stream_table(spark, tables_dir, SCHEDULE)
     # The state keeps one 32-byte digest per distinct row instead of the row.
     distinct = stream.withColumn("_row", row_digest(stream)).dropDuplicates(["_row"]).drop("_row")
     append_table(distinct, table, checkpoint)

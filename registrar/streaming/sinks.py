@@ -31,19 +31,31 @@ from registrar.sources.versioned import current_version, write_version
 _BATCH = re.compile(r"/batch_id=(\d+)/")
 
 
-def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``tables_dir``.
-
-    Files are picked up in arrival order; ``files_per_batch`` bounds how many
-    one micro-batch takes.
-    """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+def _single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one Parquet file rather than a folder of them."""
+    return [f.rstrip("/").rsplit("/", 1)[-1] for f in spark.read.parquet(path).inputFiles()] == [path.rsplit("/", 1)[-1]]
+
+
+def source_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Text that changes when a table's single file is replaced, so that state built from the
+    old file isn't continued. The files of a table folder are never changed, only added to."""
+    path = table_path(tables_dir, name)
+    if not _single_file(spark, path):
+        return path
+    file = spark.read.parquet(path).select("_metadata.file_modification_time", "_metadata.file_size").first()
+    return path if file is None else f"{path}|{file[0]}|{file[1]}"
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream all rows of table ``name``, and later those of files added to its folder.
+
+    A table that is a single file is streamed by that exact name, since Spark only streams
+    from folders."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if _single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def append_table(stream: DataFrame, path: str, checkpoint: str) -> None:

@@ -6,9 +6,10 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck, rows, sql_rows
+from comparing import duck, rows, sql_rows
 from tables import section, write_tables
 
+from registrar.operators.graph import connected_components
 from registrar.plans import courses, rooms
 from registrar.plans import sql as ref
 
@@ -119,3 +120,10 @@ def test_course_groups_follow_links_transitively(spark, tmp_path):
     got = sorted(rows(rooms.cross_listed_course_groups(spark, write_tables(tmp_path, class_schedule=recs))))
     assert got == [("Alpha", "Alpha", 3), ("Beta", "Alpha", 3), ("Eps", "Eps", 2),
                    ("Gamma", "Alpha", 3), ("Zeta", "Eps", 2)]
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    n = 400  # the smallest node is at the far end of the chain
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(None, 3), (n + 9, n + 9)], "a long, b long")
+    groups = dict(connected_components(edges).collect())
+    assert groups == {i: 0 for i in range(n + 1)} | {n + 9: n + 9}

@@ -4,7 +4,7 @@ made up for the test."""
 
 from __future__ import annotations
 
-from conftest import rows
+from comparing import rows
 
 from registrar.sources.delimited import clean_records, read_class_schedule, read_exam_schedule
 from registrar.sources.lines import parse_class_lines

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import rows
+from comparing import rows
 from tables import section, write_tables
 
 from registrar.functions.grid import GRID_DAYS, GRID_SLOTS, hour_label

@@ -8,7 +8,7 @@ import random
 from fractions import Fraction
 
 import pytest
-from conftest import rows
+from comparing import rows
 from tables import dept_row, write_tables
 
 from registrar.plans import departments

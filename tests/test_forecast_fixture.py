@@ -4,7 +4,7 @@ series that ends off the line, and a department with a gap year."""
 from __future__ import annotations
 
 import pytest
-from conftest import rows
+from comparing import rows
 from tables import dept_row, write_tables
 
 from registrar.plans import departments

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from conftest import rows, same_rows
+from comparing import rows, same_rows
 from pyspark.sql.utils import AnalysisException
 
 from registrar.plans import courses, quality, reports_run

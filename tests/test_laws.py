@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from conftest import rows, same_rows
+from comparing import rows, same_rows
 from pyspark.sql import functions as F
 
 from registrar.operators import class_size, rooms

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import random
 
-from conftest import rows
+from comparing import rows
 
+from registrar.sources.lines import parse_class_lines_quoted
 from registrar.sources.lines import parse_class_lines, parse_class_lines_quoted
 
 ALPHABET = ["a", "Z", "é", "中", " ", ",", '"', "-", "1", "0", "\t", "_", "#"]
@@ -84,3 +85,10 @@ def test_unquoted_lines_split_on_every_comma(spark):
             want[n] = e
     assert len(want) > 100
     assert got == want
+
+
+def test_a_very_long_quoted_title_is_read_whole(spark):
+    title = "Long, " * 8000 + 'and ""quoted""'
+    line = f'2161,Spring 2016,Hall 1,M,10:00AM - 10:59AM,001,"{title}",5'
+    lines = spark.createDataFrame([("extract/class/a.csv", 1, line)], "file string, line_no long, text string")
+    assert parse_class_lines_quoted(lines).first().course == title.replace('""', '"')

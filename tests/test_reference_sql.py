@@ -5,7 +5,7 @@ independent engine over the same tables: the small table set and the odd one
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows, same_rows, sql_rows
+from comparing import duck, rows, same_rows, sql_rows
 
 from registrar.jobs import JOBS, REFERENCE_SQL
 

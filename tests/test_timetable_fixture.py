@@ -5,7 +5,7 @@ a title with a comma, unparsable and negative enrolment, and term-range bounds."
 from __future__ import annotations
 
 import pytest
-from conftest import rows
+from comparing import rows
 from tables import exam, section, write_tables
 
 from registrar.plans import courses, exams, lines, rooms
