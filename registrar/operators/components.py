@@ -5,12 +5,7 @@ time_slot). No pairs of courses are ever generated: each slot shared by two or
 more courses contributes star edges from every member to the slot's smallest
 title, one edge per member, which links the same courses as all pairs would.
 
-Components are then found on that course graph by min-label propagation with
-pointer jumping: each round a course takes the smallest label among itself,
-its neighbours and its label's own label. Rounds stop when no label changes,
-which takes a number of rounds that grows with the logarithm of the graph's
-diameter rather than with the diameter itself. Each round's labels are
-written as a table under ``spark.checkpoint.dir``, cutting the lineage.
+Their connected components are the groups.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.session import new_folder
+from registrar.operators.graph import connected_components
 
 _SLOT = ("term", "room", "day", "time_slot")
 
@@ -29,57 +24,25 @@ def slot_memberships(booked: DataFrame) -> DataFrame:
 
 
 def star_edges(members: DataFrame) -> DataFrame:
-    """Undirected edges (a, b) from each member of a multi-course slot to its smallest title."""
+    """Edges (a, b) from each member of a multi-course slot to its smallest title."""
     heads = (
         members.groupBy(*_SLOT)
         .agg(F.min("course").alias("head"), F.count("*").alias("n"))
         .where(F.col("n") >= 2)
         .drop("n")
     )
-    arcs = (
+    return (
         members.join(heads, list(_SLOT))
         .where(F.col("course") != F.col("head"))
         .select(F.col("course").alias("a"), F.col("head").alias("b"))
     )
-    return arcs.unionByName(arcs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_courses(members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_courses(members: DataFrame) -> DataFrame:
     """(course, group_id, group_size) for courses linked to at least one other course;
     group_id is the smallest title of the group in binary order."""
-    spark = members.sparkSession
-    work = new_folder(spark, "work", "course_groups")
-    star_edges(members).write.parquet(f"{work}/edges")
-    edges = spark.read.parquet(f"{work}/edges")
-    labels = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = labels.withColumnRenamed("a", "course")
-    for i in range(max_rounds):
-        path = f"{work}/labels-{i}"
-        labels.write.parquet(path)
-        labels = spark.read.parquet(path)
-        neighbour = (
-            edges.join(labels.withColumnRenamed("course", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("n_label"))
-            .withColumnRenamed("a", "course")
-        )
-        jump = labels.alias("l").join(
-            labels.select(F.col("course").alias("label"), F.col("label").alias("j_label")), "label"
-        ).select("course", "j_label")
-        updated = (
-            labels.join(neighbour, "course")
-            .join(jump, "course")
-            .select("course", F.least("label", "n_label", "j_label").alias("label"))
-        )
-        changed = updated.alias("u").join(labels.alias("l"), "course").where(
-            F.col("u.label") < F.col("l.label")
-        )
-        if changed.isEmpty():
-            break
-        labels = updated
-    else:
-        raise RuntimeError(f"course groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "course", F.col("label").alias("group_id"), "group_size"
+    groups = connected_components(star_edges(members))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("course"), F.col("component").alias("group_id"), "group_size"
     )

@@ -57,8 +57,11 @@ def _quarantine(
 
 
 def parse_class_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class export lines split on every comma into typed section rows."""
-    return parse.parse_class_lines(schedule_lines(spark, tables_dir))
+    """Class export lines split on every comma into typed section rows;
+    rejected lines go to the quarantine table."""
+    lines = schedule_lines(spark, tables_dir)
+    _quarantine(spark, lines)
+    return parse.parse_class_lines(lines)
 
 
 PARSE_CLASS_SCHEDULE_LINES_SQL = f"""
@@ -74,8 +77,11 @@ def parse_class_schedule_lines_quoted(spark: SparkSession, tables_dir: str) -> D
 
 
 def parse_exam_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exam export lines split on every tab into (term_id, term, course)."""
-    return parse.parse_exam_lines(schedule_lines(spark, tables_dir))
+    """Exam export lines split on every tab into (term_id, term, course);
+    rejected lines go to the quarantine table."""
+    lines = schedule_lines(spark, tables_dir)
+    _quarantine(spark, lines)
+    return parse.parse_exam_lines(lines)
 
 
 PARSE_EXAM_SCHEDULE_LINES_SQL = f"""
@@ -85,8 +91,11 @@ FROM {_CLASSIFIED} AS c WHERE layout = 'exam' AND reason IS NULL"""
 
 
 def parse_dept_enrolment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Department export lines split on every comma into (class_nbr, term, dept, enrolled)."""
-    return parse.parse_dept_lines(schedule_lines(spark, tables_dir))
+    """Department export lines split on every comma into (class_nbr, term, dept,
+    enrolled); rejected lines go to the quarantine table."""
+    lines = schedule_lines(spark, tables_dir)
+    _quarantine(spark, lines)
+    return parse.parse_dept_lines(lines)
 
 
 PARSE_DEPT_ENROLMENT_LINES_SQL = f"""

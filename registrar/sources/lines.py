@@ -35,7 +35,8 @@ LAYOUTS = {
 
 # One CSV field after the line start or a comma: a double-quoted run in which
 # a doubled quote stands for one quote, or plain text up to the next comma.
-_QUOTED_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive runs keep the match from recursing once per character.
+_QUOTED_FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _layout(file: Column) -> Column:
