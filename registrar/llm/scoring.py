@@ -13,11 +13,13 @@ leaves the cluster.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,6 +184,16 @@ class ContextTree:
             below = (nodes, zeros, ones, total)
         return levels
 
+    def __getstate__(self) -> bytes:
+        """Compressed and without the nodes' names, which follow from the keys."""
+        values = [[level[1:] for level in levels] for levels in self.nodes]
+        return zstandard.ZstdCompressor().compress(pickle.dumps((self.keys, self.scores, values), protocol=5))
+
+    def __setstate__(self, state: bytes) -> None:
+        self.keys, self.scores, values = pickle.loads(zstandard.ZstdDecompressor().decompress(state))
+        names = lambda key, bit: (key >> (8 - bit))[np.r_[True, np.diff(key >> (8 - bit)) != 0][: len(key)]]
+        self.nodes = [[(names(k, bit), *v) for k, v in zip(self.keys, levels, strict=True)] for bit, levels in enumerate(values)]
+
     def _decide(self, keys: np.ndarray, deepest: int) -> np.ndarray:
         """Logarithm of each key's last byte after the others, bit by bit over all depths."""
         result = np.zeros(len(keys))
