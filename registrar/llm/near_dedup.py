@@ -160,23 +160,24 @@ def bucket_masks(distinct: DataFrame, distance: int) -> list[int]:
 
 
 def connect(fps: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
-    """Links that connect the same fingerprints as all pairs within ``distance`` would.
+    """Links from the first of each group to its others; a group is what pairs within ``distance`` connect.
 
     Each fingerprint is compared with those not yet reached, which shrink as groups are found."""
     left = fps
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
+        first, left = left[0], left[1:]
+        reached = [first]
         while reached and len(left):
             at = reached.pop()
             near = np.bitwise_count((left ^ at).view(np.uint64)) <= distance
             if near.any():
                 found, left = left[near], left[~near]
-                yield from ((at, x) for x in found)
+                yield from ((first, x) for x in found)
                 reached.extend(found)
 
 
 def links(distinct: DataFrame, distance: int) -> DataFrame:
-    """(a, b): verified links between distinct fingerprints ``fp`` that connect every group."""
+    """(a, b): links between distinct fingerprints ``fp`` that connect exactly what verified pairs do."""
     masks = bucket_masks(distinct, distance)
     rows = distinct.select("fp", masked(masks).alias("mask", "value"))
     crowded = stored(rows.groupBy("mask", "value").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).drop("n"), "crowded_buckets")
