@@ -210,7 +210,7 @@ def links(distinct: DataFrame, distance: int) -> DataFrame:
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    buckets = rows.select("mask", "value", "fp").repartition("mask", "value").sortWithinPartitions("mask", "value")
+    buckets = rows.select("mask", "value", "fp").repartition("mask", "value").sortWithinPartitions("mask", "value", "fp")
     return buckets.mapInArrow(verify, "a long, b long")
 
 
