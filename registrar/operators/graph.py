@@ -34,8 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{work}/{steps}")
 
     def both_ways(pairs: DataFrame) -> DataFrame:
-        turned = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        return pairs.select("a", "b").union(turned).distinct()
+        # Read once: edges whose order isn't fixed could differ between two readings.
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        return pairs.select(F.inline(F.array(F.struct("a", "b"), turned))).distinct()
 
     given = keep(both_ways(edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())))
     links = given.where("a <> b")
