@@ -123,9 +123,10 @@ def context_counts(texts: DataFrame) -> DataFrame:
             rows = [np.full(sent.sum(), depth), keys[sent], n[sent]]
             yield pa.RecordBatch.from_arrays([pa.array(r, pa.int64()) for r in rows], ["depth", "key", "n"])
 
-    grams = texts.mapInArrow(count, "depth long, key long, n long").groupBy("depth", "key").agg(F.sum("n").alias("n"))
-    contexts = grams.groupBy("depth", F.shiftright("key", 8).alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("bytes"))
+    # Tasks have summed their own keys, so one shuffle by context serves both sums.
+    seen = texts.mapInArrow(count, "depth long, key long, n long").withColumn("context", F.shiftright("key", 8))
+    grams = seen.repartition("depth", "context").groupBy("depth", "context", "key").agg(F.sum("n").alias("n"))
+    contexts = grams.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("bytes"))
     contexts = stored(contexts.where("total > 1"), "byte_contexts")
     total = contexts.where("depth = 0").agg(F.sum("total")).first()[0] or 0
     return contexts.where(F.col("total") >= LEAST_SHARE * total).select("depth", F.inline("bytes"))
