@@ -5,17 +5,23 @@ eight binary decisions, and each decision keeps a Krichevsky-Trofimov estimate f
 context of up to ``DEPTH`` bytes before it. The tree's weights, found from the leaves up,
 mix the estimates of all depths, so a context counts as far as it tells more than a shorter one.
 
-Context counts come from all training texts. The tree keeps the contexts that hold
-``LEAST_SHARE`` of all bytes, which bounds its size whatever the corpus, and is sent to all
-tasks. The table of word counts, which the base score needs, grows with the corpus and never
-leaves the cluster.
+The tree has every context of the training texts and stays distributed:
+
+1. Texts are read in portions. A portion sends its distinct byte sequences, sorted and
+   compressed, to the branches of the tree that they belong to, and its distinct words along.
+2. A branch adds up the training counts of all portions, weighs its contexts, and returns
+   to each portion the score of each of its sequences.
+3. A portion adds up the scores of its texts.
+
+Only the contexts of no or one byte are known to all tasks: two tables of fixed size. Their
+weights count contexts of two bytes as leaves.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,65 +30,47 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm.common import corpus_table, stored
+from registrar.llm.common import corpus_table
 
 DEPTH = 7
-#: At most 1 / LEAST_SHARE contexts of each length are kept.
-LEAST_SHARE = 5e-7
-#: A task leaves out contexts with this share of its own bytes, so a context's count may
-#: fall short by a tenth of what it needs to be kept, at most.
-OMITTED_SHARE = LEAST_SHARE / 10
-#: Words with this share of all are looked up in each task; there are at most 1 / COMMON_SHARE.
-COMMON_SHARE = 4e-6
-WORDS_AT_ONCE = 1_000_000
-BYTES_AT_ONCE = 6_000_000
+BYTES_AT_ONCE = 8_000_000
 END = b"\n"
+#: Counts below this have their logarithms looked up.
+TABLED = 4096
 
+SENT = "portion long, branch int, grams binary, times binary, words binary, word_times binary, texts binary"
+RETURNED = "portion long, branch int, scores binary, word_counts binary, tokens long, kinds long, texts binary"
 
-def word_table(docs: DataFrame, text: str, trains: str) -> DataFrame:
-    """(word, n, everywhere): how often each word occurs in training texts and in all."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {True: Counter(), False: Counter()}
 
-        def table() -> pa.RecordBatch:
-            words = list(held[True].keys() | held[False].keys())
-            n = [held[True][w] for w in words]
-            every = [a + held[False][w] for a, w in zip(n, words)]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64()), pa.array(every, pa.int64())], ["word", "n", "everywhere"])
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
 
-        for batch in batches:
-            for value, train in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held[train].update(words_of(value))
-                if len(held[True]) + len(held[False]) > WORDS_AT_ONCE:
-                    yield table()
-                    held = {True: Counter(), False: Counter()}
-        yield table()
 
-    counts = docs.select(text, trains).mapInArrow(count, "word binary, n long, everywhere long")
-    return stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")), "word_counts")
+def packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
 
 
-def low_bytes(keys: np.ndarray, count: int) -> np.ndarray:
-    return keys & ((1 << min(63, 8 * count)) - 1)
+def unpacked(body: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(body), kind)
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode().lower().split()
-
-
-def byte_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of each text and its end: the DEPTH bytes before it and itself in one
-    number, the latest lowest, and the text's place in ``texts``. The number has 63 bits, so
-    the earliest byte loses its top bit. Before a text, all bytes are zero."""
-    joined = np.frombuffer(b"".join(bytes(DEPTH) + t + END for t in texts), np.uint8)
+def byte_grams(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of each text and its end: the ``depth`` bytes before it, the latest
+    highest, and itself lowest, in one number; and the text's place in ``texts``.
+    Before a text, all bytes are zero."""
+    joined = np.frombuffer(b"".join(bytes(depth) + t + END for t in texts), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     of = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(of)) + DEPTH * (of + 1)
-    keys = np.zeros(len(of), np.int64)
-    for back in range(DEPTH, -1, -1):
-        keys = (keys << 8) | joined[at - back]
-    return low_bytes(keys, 8), of
+    at = np.arange(len(of)) + depth * (of + 1)
+    grams = np.zeros(len(of), np.uint64)
+    for back in [*range(1, depth + 1), 0]:
+        grams = (grams << np.uint64(8)) | joined[at - back]
+    return grams, of
+
+
+def shorter(grams: np.ndarray) -> np.ndarray:
+    """Each gram without the earliest byte of its context."""
+    return (grams >> np.uint64(16) << np.uint64(8)) | (grams & np.uint64(255))
 
 
 def in_portions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
@@ -91,160 +79,166 @@ def in_portions(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.Rec
         sizes = np.cumsum([0, *(len(t or "") for t in batch.column(text).to_pylist())])
         start = 0
         while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + BYTES_AT_ONCE)))
-            yield batch.slice(start, min(end, batch.num_rows) - start)
+            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + BYTES_AT_ONCE, "right")) - 1)
+            yield batch.slice(start, end - start)
             start = end
 
 
-def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(where, n, len(keys)).astype(np.int64)
-
-
-def context_totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each sorted key, the count of its context whatever byte follows."""
-    starts = np.flatnonzero(np.r_[True, np.diff(keys >> 8) != 0][: len(keys)])
-    return np.repeat(np.add.reduceat(n, starts), np.diff(np.r_[starts, len(keys)])) if len(keys) else n
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series after moving the argument up by eight."""
+    up = x + 8
+    series = (up - 0.5) * np.log(up) - up + 0.5 * np.log(2 * np.pi) + 1 / (12 * up) - 1 / (360 * up**3)
+    return series - sum(np.log(x + i) for i in range(8))
 
 
-def context_counts(texts: DataFrame) -> DataFrame:
-    """(depth, key, n): the count of each byte after each frequent context, from all ``texts(text)``."""
+def one_sided(n: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of n equal bits. Half of it is the
+    Krichevsky-Trofimov estimate, and a quarter each goes to sources that only ever give
+    zeros or ones, as most contexts leave no choice for most bits."""
+    kt = log_gamma(n + 0.5) - log_gamma(n + 1.0) - np.log(np.pi) / 2
+    return np.where(n == 0, 0.0, np.log(np.exp(kt) / 2 + 0.25))
+
+
+def surprise(n: np.ndarray) -> np.ndarray:
+    """The probability that another bit follows n equal ones."""
+    kt = log_gamma(n + 0.5) - log_gamma(n + 1.0) - np.log(np.pi) / 2
+    return np.where(n == 0, 0.5, np.exp(kt - one_sided(n)) / (4 * (n + 1.0)))
+
+
+FUNCTIONS = {"half": lambda n: log_gamma(n + 0.5), "whole": lambda n: log_gamma(n + 1.0), "one_sided": one_sided, "surprise": surprise}
+TABLES = {name: f(np.arange(TABLED)) for name, f in FUNCTIONS.items()}
+
+
+def looked_up(name: str, n: np.ndarray) -> np.ndarray:
+    found = TABLES[name][np.minimum(n, TABLED - 1)]
+    large = np.flatnonzero(n >= TABLED)
+    found[large] = FUNCTIONS[name](n[large])
+    return found
+
+
+def block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of so many zeros and ones."""
+    result = looked_up("one_sided", zeros + ones)
+    both = np.flatnonzero((zeros > 0) & (ones > 0))
+    z, o = zeros[both], ones[both]
+    result[both] = looked_up("half", z) + looked_up("half", o) - looked_up("whole", z + o) - np.log(2 * np.pi)
+    return result
+
+
+def chance_of_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The probability that a one follows so many zeros and ones."""
+    rare = looked_up("surprise", zeros + ones)
+    return np.where((zeros > 0) & (ones > 0), (ones + 0.5) / (zeros + ones + 1.0), np.where(ones > 0, 1 - rare, rare))
+
+
+class Level:
+    """The distinct grams of one context length, sorted, with their training counts."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        self.grams, self.n = grams, n
+
+    def above(self) -> Level:
+        """The level of contexts with one byte less; ``up`` tells where each gram goes."""
+        grams, self.up = np.unique(shorter(self.grams), return_inverse=True)
+        return Level(grams, np.bincount(self.up, self.n, len(grams)).astype(np.int64))
+
+    def decide(self, bit: int, longer: Level | None) -> None:
+        """Weigh this level's nodes, a context with the first bits of the next byte each,
+        against those of the ``longer`` contexts, which are weighed already."""
+        nodes = self.grams >> np.uint64(8 - bit)
+        new = np.r_[True, nodes[1:] != nodes[:-1]]
+        self.starts, self.at = np.flatnonzero(new), np.cumsum(new) - 1
+        self.count = np.add.reduceat(self.n, self.starts)
+        ones = np.add.reduceat(self.n * (self.grams >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), self.starts)
+        self.one = chance_of_one(self.count - ones, ones)
+        self.total = block_log(self.count - ones, ones)
+        self.weight = np.ones(len(self.starts))
+        if longer:
+            longer.parent = self.at[longer.up[longer.starts]]
+            own = self.total
+            self.total = np.logaddexp(own, np.bincount(longer.parent, longer.total, len(own))) - np.log(2)
+            self.weight = np.exp(own - np.log(2) - self.total)
+
+
+def top_of_tree(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """[context length 0 or 1][chance of a one, weight, count][context byte][node], from the
+    training counts of all grams with two bytes of context. A node is the first bits of
+    the next byte after a leading one."""
+    top = np.zeros((2, 3, 256, 256))
+    top[:, 0], top[:, 1] = 0.5, 1
+    if len(grams):
+        two = Level(grams, n)
+        one = two.above()
+        none = one.above()
+        for bit in range(8):
+            two.decide(bit, None)
+            one.decide(bit, two)
+            none.decide(bit, one)
+            for length, level in enumerate((none, one)):
+                first = level.grams[level.starts].astype(np.int64)
+                top[length, :, first >> 8, 1 << bit | (first & 255) >> 8 - bit] = np.column_stack([level.one, level.weight, level.count])
+    return top
+
+
+def gram_scores(grams: np.ndarray, n: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each gram's last byte after the others.
+
+    ``grams`` are sorted, with all those of the training texts that share their two latest
+    bytes of context. A context without training bytes has no say."""
+    levels = [Level(grams, n)]
+    while len(levels) < DEPTH - 1:
+        levels.append(levels[-1].above())
+    result = np.zeros(len(grams))
+    for bit in range(8):
+        longer = None
+        for level in levels:
+            level.decide(bit, longer)
+            longer = level
+        first = longer.grams[longer.starts].astype(np.int64)
+        node = 1 << bit | (first & 255) >> 8 - bit
+        none, one = top[0, :, 0, node].T, top[1, :, first >> 16, node].T
+        # What shorter contexts have said so far, and the weight left for longer ones.
+        said, left = np.zeros(len(first)), np.ones(len(first))
+        for (chance, weight, _), known in ((none, one[2] > 0), (one, longer.count > 0)):
+            said, left = said + left * np.where(known, weight, 1) * chance, left * np.where(known, 1 - weight, 0)
+        for level, below in zip(levels[:0:-1], levels[-2::-1], strict=True):
+            known, up = below.count > 0, below.parent
+            said = said[up] + left[up] * np.where(known, level.weight[up], 1) * level.one[up]
+            left = left[up] * np.where(known, 1 - level.weight[up], 0)
+        chance = (said + left * levels[0].one)[levels[0].at]
+        result += np.log10(np.where(grams >> np.uint64(7 - bit) & np.uint64(1), chance, 1 - chance))
+    return result
+
+
+def short_gram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The grams with two bytes of context, 2**24 at most, and their counts in ``texts(text)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for part in in_portions(batches, 0):
-            found = byte_contexts([b" ".join(words_of(t)) for t in part.column(0).to_pylist()])[0]
-            found, times = np.unique(found, return_counts=True)
-            keys, n = summed(np.concatenate([keys, found]), np.concatenate([n, times]))
-        for depth in range(DEPTH, -1, -1):
-            if depth < DEPTH:
-                keys, n = summed(low_bytes(keys, depth + 1), n)
-            sent = context_totals(keys, n) > OMITTED_SHARE * n.sum()
-            rows = [np.full(sent.sum(), depth), keys[sent], n[sent]]
-            yield pa.RecordBatch.from_arrays([pa.array(r, pa.int64()) for r in rows], ["depth", "key", "n"])
-
-    # Tasks have summed their own keys, so one shuffle by context serves both sums.
-    seen = texts.mapInArrow(count, "depth long, key long, n long").withColumn("context", F.shiftright("key", 8))
-    grams = seen.repartition("depth", "context").groupBy("depth", "context", "key").agg(F.sum("n").alias("n"))
-    contexts = grams.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("bytes"))
-    contexts = stored(contexts.where("total > 1"), "byte_contexts")
-    total = contexts.where("depth = 0").agg(F.sum("total")).first()[0] or 0
-    return contexts.where(F.col("total") >= LEAST_SHARE * total).select("depth", F.inline("bytes"))
+            grams, _ = byte_grams([b" ".join(words_of(t)) for t in part.column(0).to_pylist()], 2)
+            n = np.bincount(grams.astype(np.int64))
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], ["gram", "n"])
 
+    found = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toArrow()
+    return found.column("gram").to_numpy().astype(np.uint64), found.column("n").to_numpy()
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after moving the argument up by eight."""
-    up = x + 8
-    series = (up - 0.5) * np.log(up) - up + 0.5 * np.log(2 * np.pi) + 1 / (12 * up) - 1 / (360 * up**3)
-    return series - sum(np.log(x + i) for i in range(8))
+
+def branch_starts(grams: np.ndarray, n: np.ndarray, branches: int) -> np.ndarray:
+    """The first gram of each branch but the first: branches hold whole contexts of two
+    bytes, neighbours together, and about equally many training bytes."""
+    place = (np.cumsum(n) - n) * branches // max(1, n.sum())
+    contexts = grams >> np.uint64(8)
+    whole = np.r_[True, contexts[1:] != contexts[:-1]][: len(grams)]
+    at = np.searchsorted(place[whole], np.arange(1, branches))
+    return np.r_[contexts[whole], np.uint64(0xFFFF)][at] << np.uint64(48)
 
 
-def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the probability of so many zeros and ones.
-
-    Half of it is the Krichevsky-Trofimov estimate, and a quarter each goes to sources that
-    only ever give zeros or ones, as most contexts leave no choice for most bits."""
-    kt = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(kt - np.log(2), np.log((0.0 + (zeros == 0) + (ones == 0)) / 4))
-
-
-class ContextTree:
-    """Weighted estimates of each bit by context.
-
-    ``keys[d]`` has contexts of d bytes with the byte after them, sorted. A node is such a key
-    without the bits still to come; it holds the chance of a one and the weight of its own
-    estimate against those of longer contexts."""
-
-    def __init__(self, keys: list[np.ndarray], counts: list[np.ndarray]):
-        self.keys = keys
-        self.nodes = [self._bit(keys, counts, bit) for bit in range(8)]
-        self.scores = [self._decide(k, depth).astype(np.float32) for depth, k in enumerate(keys)]
-
-    @staticmethod
-    def _bit(keys: list[np.ndarray], counts: list[np.ndarray], bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        levels, below = [], None
-        for depth in range(len(keys) - 1, -1, -1):
-            nodes, n = keys[depth] >> (8 - bit), counts[depth].astype(float)
-            starts = np.flatnonzero(np.r_[True, np.diff(nodes) != 0][: len(nodes)])
-            both = np.add.reduceat(n, starts) if len(n) else n
-            ones = np.add.reduceat(n * (keys[depth] >> (7 - bit) & 1), starts) if len(n) else n
-            nodes, zeros = nodes[starts], both - ones
-            own = total = kt_log(zeros, ones)
-            weight = np.ones(len(nodes))
-            if below is not None and len(below[0]):
-                # A child's context has one byte more, above its parent's.
-                parent = np.searchsorted(nodes, below[0] & ((1 << (8 * depth + bit)) - 1))
-                add = lambda x: np.bincount(parent, x, len(nodes))
-                rest = kt_log(np.maximum(zeros - add(below[1]), 0), np.maximum(ones - add(below[2]), 0))
-                split = np.logaddexp(own, add(below[3]) + rest) - np.log(2)
-                inner = add(np.ones(len(parent))) > 0
-                total = np.where(inner, split, own)
-                weight = np.where(inner, np.minimum(1, np.exp(own - np.log(2) - split)), 1)
-            levels.insert(0, (nodes, np.exp(kt_log(zeros, ones + 1) - own).astype(np.float32), weight.astype(np.float32)))
-            below = (nodes, zeros, ones, total)
-        return levels
-
-    def __getstate__(self) -> bytes:
-        """Compressed and without the nodes' names, which follow from the keys."""
-        values = [[level[1:] for level in levels] for levels in self.nodes]
-        return zstandard.ZstdCompressor().compress(pickle.dumps((self.keys, self.scores, values), protocol=5))
-
-    def __setstate__(self, state: bytes) -> None:
-        self.keys, self.scores, values = pickle.loads(zstandard.ZstdDecompressor().decompress(state))
-        names = lambda key, bit: (key >> (8 - bit))[np.r_[True, np.diff(key >> (8 - bit)) != 0][: len(key)]]
-        self.nodes = [[(names(k, bit), *v) for k, v in zip(self.keys, levels, strict=True)] for bit, levels in enumerate(values)]
-
-    def _decide(self, keys: np.ndarray, deepest: int) -> np.ndarray:
-        """Logarithm of each key's last byte after the others, bit by bit over all depths."""
-        result = np.zeros(len(keys))
-        for bit, levels in enumerate(self.nodes):
-            chance, longer = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
-            for depth in range(deepest, -1, -1):
-                nodes, one, weight = levels[depth]
-                if len(nodes):
-                    node = low_bytes(keys, depth + 1) >> (8 - bit)
-                    at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
-                    here = nodes[at] == node
-                    own = np.where(longer, weight[at], 1.0)
-                    chance = np.where(here, own * one[at] + (1 - own) * chance, chance)
-                    longer |= here
-            result += np.log10(np.where(keys >> (7 - bit) & 1, chance, 1 - chance))
-        return result
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Logarithm of the probability of each key's last byte after the others.
-
-        Where the longest known context has had that byte before, the answer is at hand."""
-        result, left = np.zeros(len(keys)), np.arange(len(keys))
-        unseen = []
-        for depth in range(len(self.keys) - 1, -1, -1):
-            known = self.keys[depth]
-            if len(known) and len(left):
-                key = low_bytes(keys[left], depth + 1)
-                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                hit = known[at] == key
-                result[left[hit]] = self.scores[depth][at[hit]]
-                left, key, at = left[~hit], key[~hit], at[~hit]
-                # Another byte of the same context lies next to where this one would be.
-                same = (known[at] >> 8 == key >> 8) | (known[np.maximum(at - 1, 0)] >> 8 == key >> 8)
-                unseen.append(left[same])
-                left = left[~same]
-        rest = np.concatenate([*unseen, left])
-        result[rest] = self._decide(keys[rest], len(self.keys) - 1)
-        return result
-
-    def text_scores(self, texts: list[bytes]) -> np.ndarray:
-        keys, of = byte_contexts(texts)
-        distinct, where = np.unique(keys, return_inverse=True)
-        return np.bincount(of, self.log10(distinct)[where], len(texts))
-
-
-def trained_tree(texts: DataFrame) -> ContextTree:
-    """The tree of all ``texts(text)``."""
-    found = context_counts(texts).orderBy("depth", "key").toArrow()
-    depth, key, n = (found.column(c).to_numpy() for c in ("depth", "key", "n"))
-    return ContextTree([key[depth == d] for d in range(DEPTH + 1)], [n[depth == d] for d in range(DEPTH + 1)])
+def words_by_branch(words: set[bytes], branches: int) -> list[list[bytes]]:
+    dealt = [[] for _ in range(branches)]
+    for word in sorted(words):
+        dealt[crc32(word) % branches].append(word)
+    return dealt
 
 
 def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
@@ -254,56 +248,89 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
     the tree's log10 probability of the text and ``base_score`` that of single words with
     one added to each count. A null or empty text is an end alone. Without training rows,
     every bit has probability one half. Repeated rows and null keys keep their own rows.
+    A recomputed task must meet its rows in the same order, as it does on a written table.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(F.col(trains), F.lit(False)).alias("_trains"))
-    words = word_table(docs, "_text", "_trains")
-    texts = docs.where("_trains").count()
-    sums = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("everywhere")).first()
-    tokens, kinds = (sums[0] or 0) + texts, sums[1] + (texts > 0)
-    model = spark.sparkContext.broadcast(trained_tree(docs.where("_trains").select("_text")))
-    base = lambda n: float(np.log10((n + 1) / (tokens + kinds + 1)))
-    common = words.where(F.col("everywhere") >= max(2.0, COMMON_SHARE * (sums[2] or 0))).toArrow()
-    lookup = spark.sparkContext.broadcast({w: (n > 0, base(n)) for w, n in zip(*(common.column(c).to_pylist() for c in ("word", "n")), strict=True)})
+    branches = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    short = short_gram_counts(docs.where("_trains").select("_text"))
+    top, starts = spark.sparkContext.broadcast(top_of_tree(*short)), branch_starts(*short, branches)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = TaskContext.get().partitionId() << 32
+        for part in in_portions(batches, 1):
+            words, learnt = [words_of(t) for t in part.column(1).to_pylist()], part.column(2).to_pylist()
+            grams, of = byte_grams([b" ".join(w) for w in words])
+            seen, n = np.unique(grams[np.array(learnt)[of]], return_counts=True)
+            grams = np.unique(grams)
+            times = np.zeros(len(grams), np.uint32)
+            times[np.searchsorted(grams, seen)] = n
+            word_times = Counter()
+            for here, learn in zip(words, learnt, strict=True):
+                if learn:
+                    word_times.update([*here, END])
+            dealt = words_by_branch({END}.union(*words), branches)
+            cuts = [0, *np.searchsorted(grams, starts), len(grams)]
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(part)
+            rows = [
+                (portion, b, packed(np.diff(grams[a:z], prepend=np.uint64(0))), packed(times[a:z]), zstandard.compress(b" ".join(dealt[b])),
+                 packed(np.array([word_times[w] for w in dealt[b]], np.uint32)), sink.getvalue().to_pybytes() if b == portion % branches else None)
+                for b, (a, z) in enumerate(zip(cuts, cuts[1:]))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), *[pa.binary()] * 5])], [f.split()[0] for f in SENT.split(", ")])
+            portion += 1
+
+    def weigh(branch: pa.Table) -> pa.Table:
+        """Scores and word counts for each portion, in the order in which it sent them."""
+        grams = [np.cumsum(unpacked(b, np.uint64), dtype=np.uint64) for b in branch.column("grams").to_pylist()]
+        ends = np.cumsum([len(g) for g in grams])[:-1]
+        every, where = np.unique(np.concatenate(grams), return_inverse=True)
+        n = np.bincount(where, np.concatenate([unpacked(b, np.uint32) for b in branch.column("times").to_pylist()]), len(every)).astype(np.int64)
+        scores = gram_scores(every, n, top.value).astype(np.float16) if len(every) else np.zeros(0, np.float16)
+        words = [[w for w in zstandard.decompress(b).split(b" ") if w] for b in branch.column("words").to_pylist()]
+        counts = Counter()
+        for here, times in zip(words, branch.column("word_times").to_pylist(), strict=True):
+            for word, more in zip(here, unpacked(times, np.uint32).tolist(), strict=True):
+                counts[word] += more
+        rows = len(words)
+        return pa.table({
+            "portion": branch.column("portion"), "branch": branch.column("branch"),
+            "scores": pa.array([packed(s) for s in np.split(scores[where], ends)], pa.binary()),
+            "word_counts": pa.array([packed(np.array([counts[w] for w in here], np.int64)) for here in words], pa.binary()),
+            "tokens": pa.array([sum(counts.values())] * rows, pa.int64()),
+            "kinds": pa.array([sum(c > 0 for c in counts.values())] * rows, pa.int64()),
+            "texts": branch.column("texts"),
+        })
+
     out = docs.select(F.col(key)).schema
-    for name, kind in (("row", "long"), ("word", "binary"), ("times", "long"), ("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")):
+    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):
         out = out.add(name, kind)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text and rare word; the first row of a text also has the sums of its common words."""
-        row, table = TaskContext.get().partitionId() << 33, lookup.value
-        for part in in_portions(batches, 1):
-            texts_words = [words_of(t) for t in part.column(1).to_pylist()]
-            scores = model.value.text_scores([b" ".join(w) for w in texts_words]).tolist()
-            picked, columns = [], [[] for _ in range(7)]
-            for i, (words_here, score) in enumerate(zip(texts_words, scores, strict=True)):
-                rare, n_known, base_sum = [], int(texts > 0), base(texts)
-                for word, times in Counter(words_here).items():
-                    if found := table.get(word):
-                        n_known += times * found[0]
-                        base_sum += times * found[1]
-                    else:
-                        rare.append((word, times))
-                rare = rare or [(b" %d" % row, 0)]  # no word, as it holds a space
-                picked += [i] * len(rare)
-                for column, first in zip(columns[3:], (1 + len(words_here), n_known, base_sum, score), strict=True):
-                    column += [first] + [0] * (len(rare) - 1)
-                columns[0] += [row] * len(rare)
-                columns[1] += [w for w, _ in rare]
-                columns[2] += [t for _, t in rare]
-                row += 1
-            arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.binary(), *[pa.int64()] * 3, *[pa.float64()] * 2], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(picked, pa.int64())), *arrays], [f.name for f in out])
-
-    rows = docs.select(key, "_text").mapInArrow(add_up, out)
-    n = F.coalesce("n", F.lit(0))
-    joined = rows.join(words.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.first(key).alias(key), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base_score") + F.col("times") * F.log10((n + 1) / F.lit(float(tokens + kinds + 1)))).alias("base_score"),
-        F.sum("score").alias("score"))
-    return joined.drop("row")
+    def add_up(portion: pa.Table) -> pa.Table:
+        portion = portion.sort_by("branch")
+        part = pa.ipc.open_stream(next(t for t in portion.column("texts").to_pylist() if t is not None)).read_all()
+        words = [words_of(t) for t in part.column(1).to_pylist()]
+        grams, of = byte_grams([b" ".join(w) for w in words])
+        scores = np.concatenate([unpacked(s, np.float16) for s in portion.column("scores").to_pylist()]).astype(float)
+        sums = np.bincount(of, scores[np.unique(grams, return_inverse=True)[1]], len(words))
+        counts = {}
+        for here, n in zip(words_by_branch({END}.union(*words), branches), portion.column("word_counts").to_pylist(), strict=True):
+            counts.update(zip(here, unpacked(n, np.int64).tolist(), strict=True))
+        tokens, kinds = (sum(portion.column(c).to_pylist()) for c in ("tokens", "kinds"))
+        base = {w: float(np.log10((n + 1) / (tokens + kinds + 1))) for w, n in counts.items()}
+        return pa.Table.from_arrays([
+            part.column(0),
+            pa.array([len(w) + 1 for w in words], pa.int64()),
+            pa.array([sum(counts[x] > 0 for x in w) + (counts[END] > 0) for w in words], pa.int64()),
+            pa.array([tokens] * len(words), pa.int64()),
+            pa.array([sum(base[x] for x in w) + base[END] for w in words], pa.float64()),
+            pa.array(sums, pa.float64()),
+        ], [f.name for f in out])
+
+    sent = docs.mapInArrow(send, SENT)
+    return sent.groupBy("branch").applyInArrow(weigh, RETURNED).groupBy("portion").applyInArrow(add_up, out)
 
 
 def scored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,18 +69,75 @@ def test_base_scores_match_word_counts_and_bits_add_up(spark, odd):
     assert {r.train_tokens for r in rows} == {n} and all(r.score < 0 for r in rows)
 
 
-def test_each_context_shares_out_all_probability(spark):
-    texts = spark.createDataFrame([("the cat and the hat",), ("then the end",)], "t string")
-    tree = scoring.trained_tree(texts)
-    for before in (b"", b"the ", b"zzz", b"n"):
-        context = int.from_bytes(before[-7:], "big") << 8
-        assert sum(10 ** tree.log10(np.arange(256) + context)) == pytest.approx(1, abs=1e-4)
+def tree_scores(texts, asked):
+    """log10 of the probability of each gram ``asked`` for, by a tree of ``texts``."""
+    top = scoring.top_of_tree(*np.unique(scoring.byte_grams(texts, 2)[0], return_counts=True))
+    learnt = scoring.byte_grams(texts)[0]
+    every, n = np.unique(np.concatenate([learnt, asked]), return_counts=True)
+    n = n - np.isin(every, asked)
+    return scoring.gram_scores(every, n, top)[np.searchsorted(every, asked)]
+
+
+def plain_chance(texts, before, byte):
+    """The same probability, by plain recursion over all contexts and bits."""
+    seen = Counter()
+    for text in texts:
+        padded = bytes(7) + text + b"\n"
+        for at in range(7, len(padded)):
+            for depth in range(8):
+                for bit in range(9):
+                    seen[padded[at - depth:at], bit, padded[at] >> 8 - bit] += 1
+    contexts = {c for c, _, _ in seen}
+
+    def block(z, o):
+        kt = math.lgamma(z + 0.5) + math.lgamma(o + 0.5) - math.lgamma(z + o + 1) - math.log(math.pi)
+        return math.exp(kt) / 2 + ((z == 0) + (o == 0)) / 4
+
+    def split(context, bit, node):
+        return seen[context, bit + 1, 2 * node], seen[context, bit + 1, 2 * node + 1]
+
+    def total(context, bit, node, leaf):
+        own = block(*split(context, bit, node))
+        if len(context) == leaf:
+            return own
+        return own / 2 + math.prod(total(c, bit, node, leaf) for c in contexts if len(c) == len(context) + 1 and c.endswith(context)) / 2
+
+    chance = 1.0
+    for bit in range(8):
+        node, one, left = byte >> 8 - bit, 0.0, 1.0
+        for depth in range(8):
+            context = before[len(before) - depth:]
+            z, o = split(context, bit, node)
+            longer = depth < 7 and seen[before[len(before) - depth - 1:], bit, node]
+            # Two-byte contexts count as leaves for the weights above them.
+            weight = block(z, o) / 2 / total(context, bit, node, 2 if depth < 2 else 7) if longer else 1.0
+            one += left * weight * block(z, o + 1) / block(z, o)
+            left *= 1 - weight
+        chance *= one if byte >> 7 - bit & 1 else 1 - one
+    return chance
+
+
+def test_the_tree_equals_a_plain_recursion_and_shares_out_all_probability():
+    texts = [b"the cat and the hat", b"then the end", b"that"]
+    for before in (bytes(7), b"and the", b"zzzzzzz", b"xxx the"):
+        asked = (np.uint64(int.from_bytes(before[::-1], "big")) << np.uint64(8)) + np.arange(256, dtype=np.uint64)
+        got = 10 ** tree_scores(texts, asked)
+        assert got.sum() == pytest.approx(1)
+        for byte in b" ct\n\xff":
+            assert got[byte] == pytest.approx(plain_chance(texts, before, byte))
 
 
 def test_a_text_like_the_training_texts_scores_higher(spark):
-    texts = spark.createDataFrame([("the cat and the dog sat by the door",)] * 20, "t string")
-    likely, unlikely = scoring.trained_tree(texts).text_scores([b"the dog sat by the cat", b"xq zvk jjw pf qq zx kkv"])
-    assert likely > unlikely / 4
+    rows = [(0, "the cat and the dog sat by the door", True)] * 20 + [(1, "the dog sat by the cat", False), (2, "xq zvk jjw pf qq zxkkv", None)]
+    scores = {r.k: r.score for r in scoring.scored(spark.createDataFrame(rows, "k int, t string, trains boolean"), "k", "t", "trains").collect()}
+    assert scores[1] > scores[2] / 4
+
+
+def test_scoring_works_without_rows_or_training_rows(spark):
+    docs = spark.createDataFrame([(1, "ab"), (2, None)], "k int, t string").selectExpr("*", "false AS trains")
+    scores = {r.k: (r.n_known, r.train_tokens, r.score) for r in scoring.scored(docs, "k", "t", "trains").collect()}
+    assert scores == {1: (0, 0, pytest.approx(-24 * math.log10(2), rel=1e-3)), 2: (0, 0, pytest.approx(-8 * math.log10(2), rel=1e-3))}
+    assert scoring.scored(docs.limit(0), "k", "t", "trains").count() == 0
 
 
 def test_text_counts_match_a_plain_count():
