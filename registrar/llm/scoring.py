@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import log10
 from zlib import crc32
 
 import numpy as np
@@ -60,12 +61,16 @@ def byte_grams(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.n
     Before a text, all bytes are zero."""
     joined = np.frombuffer(b"".join(bytes(depth) + t + END for t in texts), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
-    of = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(of)) + depth * (of + 1)
-    grams = np.zeros(len(of), np.uint64)
+    size = max(0, len(joined) - depth)
+    grams = np.zeros(size, np.uint64)
     for back in [*range(1, depth + 1), 0]:
-        grams = (grams << np.uint64(8)) | joined[at - back]
-    return grams, of
+        grams <<= np.uint64(8)
+        grams |= joined[depth - back :][:size]
+    real = np.ones(size, bool)
+    ends = np.cumsum(sizes + depth)[:-1] - depth
+    for i in range(depth):
+        real[ends + i] = False
+    return grams[real], np.repeat(np.arange(len(texts)), sizes)
 
 
 def shorter(grams: np.ndarray) -> np.ndarray:
@@ -262,7 +267,7 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
             words, learnt = [words_of(t) for t in part.column(1).to_pylist()], part.column(2).to_pylist()
             grams, of = byte_grams([b" ".join(w) for w in words])
             seen, n = np.unique(grams[np.array(learnt)[of]], return_counts=True)
-            grams = np.unique(grams)
+            grams, _ = np.unique(grams, return_counts=True)  # with counts it sorts, which is faster here
             times = np.zeros(len(grams), np.uint32)
             times[np.searchsorted(grams, seen)] = n
             word_times = Counter()
@@ -319,13 +324,14 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
         for here, n in zip(words_by_branch({END}.union(*words), branches), portion.column("word_counts").to_pylist(), strict=True):
             counts.update(zip(here, unpacked(n, np.int64).tolist(), strict=True))
         tokens, kinds = (sum(portion.column(c).to_pylist()) for c in ("tokens", "kinds"))
-        base = {w: float(np.log10((n + 1) / (tokens + kinds + 1))) for w, n in counts.items()}
+        base = {w: log10((n + 1) / (tokens + kinds + 1)) for w, n in counts.items()}
+        known = {w: n > 0 for w, n in counts.items()}
         return pa.Table.from_arrays([
             part.column(0),
             pa.array([len(w) + 1 for w in words], pa.int64()),
-            pa.array([sum(counts[x] > 0 for x in w) + (counts[END] > 0) for w in words], pa.int64()),
+            pa.array([sum(map(known.get, w), known[END]) for w in words], pa.int64()),
             pa.array([tokens] * len(words), pa.int64()),
-            pa.array([sum(base[x] for x in w) + base[END] for w in words], pa.float64()),
+            pa.array([sum(map(base.get, w), base[END]) for w in words], pa.float64()),
             pa.array(sums, pa.float64()),
         ], [f.name for f in out])
 
