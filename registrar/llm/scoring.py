@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from registrar.llm.common import corpus_table
 
 DEPTH = 7
+#: A portion of texts, and what a branch of the tree gets of all texts. A context of two
+#: bytes is never split, so the branch of a very common one is larger.
 BYTES_AT_ONCE = 8_000_000
 END = b"\n"
 #: Counts below this have their logarithms looked up.
@@ -215,23 +217,27 @@ def gram_scores(grams: np.ndarray, n: np.ndarray, top: np.ndarray) -> np.ndarray
     return result
 
 
-def short_gram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The grams with two bytes of context, 2**24 at most, and their counts in ``texts(text)``."""
+def short_gram_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grams with two bytes of context in ``docs(text, trains)``, 2**24 at most, with
+    their counts in training texts and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_portions(batches, 0):
-            grams, _ = byte_grams([b" ".join(words_of(t)) for t in part.column(0).to_pylist()], 2)
-            n = np.bincount(grams.astype(np.int64))
-            found = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], ["gram", "n"])
+            grams, of = byte_grams([b" ".join(words_of(t)) for t in part.column(0).to_pylist()], 2)
+            grams = grams.astype(np.int64)
+            every = np.bincount(grams)
+            n = np.bincount(grams[np.array(part.column(1).to_pylist())[of]], minlength=len(every))
+            found = np.flatnonzero(every)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, n[found], every[found])], ["gram", "n", "everywhere"])
 
-    found = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toArrow()
-    return found.column("gram").to_numpy().astype(np.uint64), found.column("n").to_numpy()
+    found = docs.mapInArrow(count, "gram long, n long, everywhere long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")).orderBy("gram").toArrow()
+    gram, n, everywhere = (found.column(c).to_numpy() for c in ("gram", "n", "everywhere"))
+    return gram.astype(np.uint64), n, everywhere
 
 
 def branch_starts(grams: np.ndarray, n: np.ndarray, branches: int) -> np.ndarray:
     """The first gram of each branch but the first: branches hold whole contexts of two
-    bytes, neighbours together, and about equally many training bytes."""
+    bytes, neighbours together, and about equally many bytes of text."""
     place = (np.cumsum(n) - n) * branches // max(1, n.sum())
     contexts = grams >> np.uint64(8)
     whole = np.r_[True, contexts[1:] != contexts[:-1]][: len(grams)]
@@ -257,9 +263,9 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.coalesce(F.col(trains), F.lit(False)).alias("_trains"))
-    branches = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    short = short_gram_counts(docs.where("_trains").select("_text"))
-    top, starts = spark.sparkContext.broadcast(top_of_tree(*short)), branch_starts(*short, branches)
+    short, n, everywhere = short_gram_counts(docs.select("_text", "_trains"))
+    branches = 1 + int(everywhere.sum()) // BYTES_AT_ONCE
+    top, starts = spark.sparkContext.broadcast(top_of_tree(short, n)), branch_starts(short, everywhere, branches)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = TaskContext.get().partitionId() << 32
@@ -291,7 +297,9 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
         """Scores and word counts for each portion, in the order in which it sent them."""
         grams = [np.cumsum(unpacked(b, np.uint64), dtype=np.uint64) for b in branch.column("grams").to_pylist()]
         ends = np.cumsum([len(g) for g in grams])[:-1]
-        every, where = np.unique(np.concatenate(grams), return_inverse=True)
+        grams = np.concatenate(grams)
+        every, where = np.unique(grams, return_inverse=True)
+        del grams
         n = np.bincount(where, np.concatenate([unpacked(b, np.uint32) for b in branch.column("times").to_pylist()]), len(every)).astype(np.int64)
         scores = gram_scores(every, n, top.value).astype(np.float16) if len(every) else np.zeros(0, np.float16)
         words = [[w for w in zstandard.decompress(b).split(b" ") if w] for b in branch.column("words").to_pylist()]
@@ -325,7 +333,7 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
             counts.update(zip(here, unpacked(n, np.int64).tolist(), strict=True))
         tokens, kinds = (sum(portion.column(c).to_pylist()) for c in ("tokens", "kinds"))
         base = {w: log10((n + 1) / (tokens + kinds + 1)) for w, n in counts.items()}
-        known = {w: n > 0 for w, n in counts.items()}
+        known = {w: int(n > 0) for w, n in counts.items()}
         return pa.Table.from_arrays([
             part.column(0),
             pa.array([len(w) + 1 for w in words], pa.int64()),
