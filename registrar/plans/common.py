@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from registrar.session import new_folder
-from registrar.sources.reports import read_tsv, write_tsv
+from registrar.sources.reports import write_tsv
 from registrar.sources.tables import read_table
 
 
@@ -37,15 +37,16 @@ def written_report(
     order_by: Sequence[Column | str] | None = None,
     path: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as a tab-separated report and return it read back, typed.
+    """Write ``df`` once as Parquet, derive the tab-separated report from it, and return
+    the Parquet rows, which are exact.
 
-    The folder is new for each run unless ``path`` is given, in which case an
+    The report's folder is new for each run unless ``path`` is given, in which case an
     existing folder is refused. With ``order_by`` the file order and the
     returned rows follow that order.
     """
     spark = df.sparkSession
-    schema = df.schema
-    path = path or new_folder(spark, "reports", name)
-    write_tsv(df, path, order_by)
-    back = read_tsv(spark, path, schema)
+    typed = new_folder(spark, "report_rows", name)
+    df.write.parquet(typed)
+    back = spark.read.schema(df.schema).parquet(typed)
+    write_tsv(back, path or new_folder(spark, "reports", name), order_by)
     return back.orderBy(*order_by) if order_by else back

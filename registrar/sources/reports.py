@@ -2,7 +2,8 @@
 
 The writer never overwrites: it fails if the folder exists, so an old report is
 never mixed with a new one. Null fields are written as empty text and read back
-as null. The reader takes an explicit schema and never infers one.
+as null. Text with a tab or line break has no form in such a report, so writing it
+fails. The reader takes an explicit schema and never infers one.
 """
 
 from __future__ import annotations
@@ -15,10 +16,18 @@ from pyspark.sql import types as T
 
 
 def tsv_line(df: DataFrame) -> Column:
-    """Every column of ``df`` as text, joined by tabs; null becomes empty text."""
-    return F.concat_ws(
-        "\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    ).alias("value")
+    """Every column of ``df`` as text, joined by tabs; null becomes empty text.
+
+    A value that holds a tab or line break raises an error that names its column.
+    """
+    fields = []
+    for field in df.schema.fields:
+        text = F.coalesce(F.col(field.name).cast("string"), F.lit(""))
+        if isinstance(field.dataType, T.StringType):
+            refusal = F.raise_error(F.lit(f"a tab or line break in column {field.name} does not fit a tab-separated report"))
+            text = F.when(text.rlike(r"[\t\n\r]"), refusal.cast("string")).otherwise(text)
+        fields.append(text)
+    return F.concat_ws("\t", *fields).alias("value")
 
 
 def write_tsv(

@@ -10,6 +10,7 @@ from comparing import rows, same_rows
 from pyspark.sql.utils import AnalysisException
 
 from registrar.plans import courses, quality, reports_run
+from registrar.plans.common import written_report
 from registrar.session import shared_root
 from registrar.sources.reports import read_tsv, write_tsv
 from registrar.sources.versioned import current_version, write_version
@@ -26,6 +27,19 @@ def test_tsv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     assert sorted(text.splitlines()) == sorted(["Spring 2016\t3\t", "Été  2016 ünï\t\t7", "\t0\t-5"])
 
 
+def test_writer_refuses_text_that_would_split_a_line(spark, tmp_path):
+    for i, title in enumerate(("A\tB", "C\nD", "E\rF")):
+        df = spark.createDataFrame([(title, 1)], "course string, n int")
+        with pytest.raises(Exception, match="column course does not fit"):
+            write_tsv(df, str(tmp_path / str(i)))
+
+
+def test_written_reports_return_the_exact_rows(spark):
+    data = [("a", 0.1 + 0.2, None), ("", 1e-300, 4), (None, None, 5)]
+    df = spark.createDataFrame(data, "k string, x double, n int")
+    assert {tuple(r) for r in written_report(df, "exact_rows", ["n"]).collect()} == set(data)
+
+
 def test_writer_refuses_an_existing_folder(spark, tmp_path):
     df = spark.createDataFrame([("x", 1)], "k string, v int")
     path = str(tmp_path / "out")
