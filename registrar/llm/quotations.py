@@ -1,14 +1,16 @@
 """Conversations from messages that quote one another.
 
 A line that starts with ``>`` quotes an earlier message, and each further ``>`` goes one
-message deeper. The lines a message quotes at the first level are normalised, hashed and
-joined to the message that first wrote them; the message that wrote most of what is quoted
-is the one replied to. Replies then form conversations, told in order and without quotes.
+message deeper. What a message quotes at a level is normalised, hashed and matched with what
+earlier messages wrote: as a whole, together with the deeper levels beneath it as far as both
+have them, and line by line for quotes that were cut. Of several messages that wrote the
+same, the latest one before the reply counts. Replies then form conversations, told in order
+and without quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.common import ranked, stored, unused_name
@@ -29,23 +31,70 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
+def passages(messages: DataFrame) -> DataFrame:
+    """(key, sent, level, context, n, total, passage) of ``messages(key, sent, text)``.
+
+    Each level gives a passage by itself (context 0) and one with each number of deeper levels
+    beneath it; a level of several lines also gives each line (context -1). ``n`` is the
+    length of what is hashed at the level, out of ``total``. Line breaks within a level don't
+    count, as quoting often moves them.
+    """
+    digest = lambda said: F.xxhash64(said, F.md5(said))
+    said = F.transform(quoted_lines(F.col("text")), lambda x: F.struct(x["level"].alias("level"), normalised(x["line"]).alias("line")))
+    found = messages.select("key", "sent", F.filter(said, lambda x: x["line"] != "").alias("said"))
+    found = found.withColumn("levels", F.array_sort(F.array_distinct(F.col("said.level"))))
+    lines = lambda level: F.filter("said", lambda x: x["level"] == level)["line"]
+    found = found.select("key", "sent", "levels", F.transform("levels", lines).alias("lines"))
+    found = found.withColumn("digests", F.transform("lines", lambda x: digest(F.array_join(x, " "))))
+    found = found.select("key", "sent", "levels", "digests", F.posexplode("lines").alias("at", "lines"))
+    total = F.aggregate("lines", F.lit(0), lambda n, x: n + F.length(x))
+    found = found.select("key", "sent", F.get("levels", F.col("at")).alias("level"), total.alias("total"), "lines",
+                         F.slice("digests", F.col("at") + 1, F.size("digests")).alias("digests"))
+    row = lambda context, n, passage: F.struct(context.cast("int").alias("context"), n.alias("n"), passage.alias("passage"))
+    beneath = lambda _, i: row(i, F.col("total"), F.when(i == 0, F.get("digests", F.lit(0))).otherwise(F.xxhash64(F.slice("digests", F.lit(1), i + 1))))
+    single = F.transform(F.filter("lines", lambda _: F.size("lines") > 1), lambda x: row(F.lit(-1), F.length(x), digest(x)))
+    return found.select("key", "sent", "level", "total", F.inline(F.concat(F.transform("digests", beneath), single)))
+
+
+def with_sources(found: DataFrame) -> DataFrame:
+    """The quotes among ``found`` passages with ``source``, the latest earlier message that wrote the same.
+
+    Passages are laid out in order over all tasks, so that one which very many messages share
+    spreads over several. Each task looks back within its own rows; only a task's first
+    passage can have begun in tasks before it, which hand on their latest writer.
+    """
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = F.col("level") == 0
+    order = ["sent", own, "key"]
+    laid = stored(found.repartitionByRange(tasks, "passage", *order).withColumn("task", F.spark_partition_id()), "ordered_passages")
+    writer = F.when(own, F.struct("sent", "key"))
+    firsts = stored(laid.groupBy("task").agg(F.min("passage").alias("passage")), "first_passages")  # a row per task
+    ends = laid.where(own).join(F.broadcast(firsts.select("passage").distinct()), "passage").groupBy("passage", "task").agg(F.max(writer).alias("before"))
+    ends = ends.unionByName(firsts, allowMissingColumns=True).groupBy("passage", "task").agg(F.max("before").alias("before"))
+    earlier = Window.partitionBy("passage").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.withColumn("before", F.max("before").over(earlier)).where("before is not null")
+    # Among messages sent at once, quotes come first and so don't see the others.
+    back = Window.partitionBy("passage", "task").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = laid.withColumn("source", F.last(writer, ignorenulls=True).over(back)).where(~own)
+    seen = seen.join(F.broadcast(handed), ["passage", "task"], "left").withColumn("source", F.coalesce("source", "before"))
+    return seen.where("source is not null").drop("before", "task")
+
+
 def linked_conversations(messages: DataFrame, key: str, sent: str, text: str = "text") -> DataFrame:
     """``messages`` with replies_to, conversation, position (from 0) and own_text.
 
     ``key`` tells messages apart and ``sent`` orders them; both should be filled. A message
-    replies to an earlier one only. Conversations are named by their smallest key. A line
-    written by several messages counts for the first of them, so a very common line links
-    nobody twice. Messages that quote nothing known begin a conversation; a null or
-    empty text has an empty own_text. Repeated rows share a conversation. Other columns are kept.
+    replies to an earlier one only: to the writer of the quoted passage, best with the same
+    quotes beneath it, or else of most of its lines. Conversations are named by their smallest
+    key. Messages that quote nothing known begin a conversation; a null or empty text has an
+    empty own_text. Repeated rows share a conversation. Other columns are kept.
     """
     names = {c: unused_name(messages, c) for c in ("replies_to", "conversation", "position", "own_text")}
-    lines = messages.select(F.col(key).alias("key"), F.col(sent).alias("sent"), F.explode(quoted_lines(F.col(text))).alias("l"))
-    lines = lines.select("key", "sent", "l.level", normalised(F.col("l.line")).alias("said")).where("level < 2 and said <> ''")
-    lines = stored(lines.select("key", "sent", "level", F.length("said").alias("n"), F.xxhash64("said", F.md5("said")).alias("passage")), "quoted_passages")
-    first = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent", "key")).alias("source"))
-    quoted = lines.where("level = 1").join(first, "passage").where("source.sent < sent")
-    votes = quoted.groupBy("key", "source").agg(F.sum("n").alias("n"))
-    replies = stored(votes.groupBy("key").agg(F.max_by("source.key", F.struct("n", "source")).alias("to")), "replies")
+    given = messages.select(F.col(key).alias("key"), F.col(sent).alias("sent"), F.col(text).alias("text"))
+    found = stored(passages(given.where("sent is not null")).where("level < 2"), "quoted_passages")
+    votes = with_sources(found).groupBy("key", "level", "context", "source").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
+    best = F.struct("context", "n", "source")
+    replies = stored(votes.groupBy("key").agg(F.max_by("source.key", best).alias("to")), "replies")
     groups = connected_components(replies.select(F.col("key").alias("a"), F.col("to").alias("b")))
     told = replies.join(groups, replies.key == groups.node, "full").select(F.coalesce("key", "node").alias("_message"), F.col("to").alias("_to"), F.col("component").alias("_group"))
     own = F.array_join(F.transform(F.filter(quoted_lines(F.col(text)), lambda x: x["level"] == 0), lambda x: x["line"]), "\n")

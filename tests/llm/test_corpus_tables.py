@@ -118,6 +118,24 @@ def test_replies_follow_what_they_quote(spark):
     assert got[5] == (None, 5, 0, "") and got[6] == (None, 6, 0, "Hm")
 
 
+def replies_to(spark, rows):
+    messages = spark.createDataFrame(rows, "id long, text string")
+    return {r.id: r.replies_to for r in quotations.linked_conversations(messages, "id", "id").collect()}
+
+
+def test_a_reply_follows_the_latest_of_equal_messages(spark):
+    # Invented messages: a greeting that hundreds write, each quoted at once or a little later.
+    rows = [(i, "> Good  morning\nAnd to you %d" % i if i % 3 == 2 else "Good morning") for i in range(900)]
+    assert replies_to(spark, rows) == {i: i - 1 if i % 3 == 2 else None for i in range(900)}
+
+
+def test_deeper_quotes_tell_equal_answers_apart(spark):
+    # Invented messages.
+    rows = [(1, "Lunch?"), (2, "Dinner?"), (3, "> Lunch?\nYes"), (4, "> Dinner?\nYes"), (5, ">> Lunch?\n> Yes\nGood"),
+            (6, "One thing\nAnother thing\nA third"), (7, "> Another thing\nWhy?"), (8, "> One thing Another\n> thing A third\nNo")]
+    assert replies_to(spark, rows) == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: None, 7: 6, 8: 6}
+
+
 def test_stages_accept_odd_rows_and_an_empty_table(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(i, f"{text} {i}" * (i % 3 + 1), "en", "a", None, "s", None) for i in range(20)]
