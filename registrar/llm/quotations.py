@@ -85,15 +85,18 @@ def linked_conversations(messages: DataFrame, key: str, sent: str, text: str = "
 
     ``key`` tells messages apart and ``sent`` orders them; both should be filled. A message
     replies to an earlier one only: to the writer of the quoted passage, best with the same
-    quotes beneath it, or else of most of its lines. Conversations are named by their smallest
-    key. Messages that quote nothing known begin a conversation; a null or empty text has an
-    empty own_text. Repeated rows share a conversation. Other columns are kept.
+    quotes beneath it, or else of most of its lines. Where the message quoted first isn't
+    there, the next deeper one that is counts. Conversations are named by their smallest key.
+    Messages that quote nothing known begin a conversation; a null or empty text has an empty
+    own_text. Repeated rows share a conversation. Other columns are kept.
     """
     names = {c: unused_name(messages, c) for c in ("replies_to", "conversation", "position", "own_text")}
     given = messages.select(F.col(key).alias("key"), F.col(sent).alias("sent"), F.col(text).alias("text"))
-    found = stored(passages(given.where("sent is not null")).where("level < 2"), "quoted_passages")
+    found = stored(passages(given.where("sent is not null")), "quoted_passages")
     votes = with_sources(found).groupBy("key", "level", "context", "source").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
-    best = F.struct("context", "n", "source")
+    # A few common lines of a longer quote say less than a deeper quote found whole.
+    mostly = (F.col("context") >= 0) | (2 * F.col("n") >= F.col("total"))
+    best = F.struct(mostly.alias("mostly"), (-F.col("level")).alias("near"), "context", "n", "source")
     replies = stored(votes.groupBy("key").agg(F.max_by("source.key", best).alias("to")), "replies")
     groups = connected_components(replies.select(F.col("key").alias("a"), F.col("to").alias("b")))
     told = replies.join(groups, replies.key == groups.node, "full").select(F.coalesce("key", "node").alias("_message"), F.col("to").alias("_to"), F.col("component").alias("_group"))

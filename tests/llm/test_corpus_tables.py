@@ -136,6 +136,13 @@ def test_deeper_quotes_tell_equal_answers_apart(spark):
     assert replies_to(spark, rows) == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: None, 7: 6, 8: 6}
 
 
+def test_a_reply_to_a_missing_message_follows_what_that_one_quoted(spark):
+    # Invented messages.
+    rows = [(1, "Shall we meet?"), (2, None), (3, ">> Shall we meet?\nI would"), (4, "Thanks"),
+            (5, ">>> Shall we meet?\n>> I would\n> Thanks\n> But a message that was never kept\nPity")]
+    assert replies_to(spark, rows) == {1: None, 2: None, 3: 1, 4: None, 5: 3}
+
+
 def test_stages_accept_odd_rows_and_an_empty_table(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(i, f"{text} {i}" * (i % 3 + 1), "en", "a", None, "s", None) for i in range(20)]
