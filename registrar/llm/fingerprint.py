@@ -53,19 +53,23 @@ def fingerprinted(texts: DataFrame, band: DataFrame, row: Sequence[str], text: s
     """(row, carry, fingerprint) per text; ``row`` names columns that tell the rows apart.
 
     A fingerprint has eight hexadecimal digits, the lexicon and its hash, for each lexicon
-    that holds a term of the text; with no term in the band it is empty. Equal texts have
-    equal fingerprints; a null text counts as empty. Rows equal in ``row`` count as one.
+    that holds a term of the text. With no term in the band it hashes all terms as they come
+    instead, marked by ``ff`` in place of a lexicon, and without any term it is empty. Equal
+    texts have equal fingerprints; a null text counts as empty. Rows equal in ``row`` count as one.
     If ``texts`` is already partitioned by some of ``row``, nothing is shuffled again.
     """
-    words = F.concat(F.array(F.lit("")), terms(F.coalesce(F.col(text), F.lit(""))))
-    spread = texts.select(*row, *carry, F.explode(words).alias("term")).join(F.broadcast(band), "term")
+    words = texts.select(*row, *carry, terms(F.coalesce(F.col(text), F.lit(""))).alias("words"))
+    every = F.when(F.size("words") > 0, F.substring(F.md5(F.array_join("words", " ")), 1, 24)).alias("every")
+    spread = words.select(*row, *carry, every, F.explode(F.concat(F.array(F.lit("")), "words")).alias("term")).join(F.broadcast(band), "term")
     hashed = (
-        spread.select(*row, *carry, "term", F.explode_outer("cells").alias("cell"))
-        .groupBy(*row, "cell").agg(F.array_sort(F.collect_set("term")).alias("terms"), *(F.first(c).alias(c) for c in carry))
+        spread.select(*row, *carry, "term", "every", F.explode_outer("cells").alias("cell"))
+        .groupBy(*row, "cell").agg(F.array_sort(F.collect_set("term")).alias("terms"), F.first("every").alias("every"), *(F.first(c).alias(c) for c in carry))
     )
     part = F.when(F.col("cell").isNotNull(), F.concat(F.lpad(F.hex("cell"), 2, "0"), F.substring(F.sha2(F.concat_ws(" ", "terms"), 256), 1, 6)))
+    parts = F.lower(F.array_join(F.array_sort(F.collect_list(part)), ""))
     return hashed.groupBy(*row).agg(
-        *(F.first(c).alias(c) for c in carry), F.lower(F.array_join(F.array_sort(F.collect_list(part)), "")).alias("fingerprint"))
+        *(F.first(c).alias(c) for c in carry),
+        F.coalesce(F.nullif(parts, F.lit("")), F.regexp_replace(F.first("every"), "(.{6})", "ff$1"), F.lit("")).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

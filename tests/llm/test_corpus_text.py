@@ -167,3 +167,13 @@ def test_equal_texts_share_a_fingerprint_and_edits_stay_near(spark):
     pairs = spark.createDataFrame([(marks[0], marks[1]), (marks[0], marks[30]), (marks[0], marks[0])], "a string, b string")
     near, far, same = (r[0] for r in pairs.select(fingerprint.likeness(pairs.a, pairs.b)).collect())
     assert same == 1 and near > far
+
+
+def test_different_texts_of_rare_terms_are_not_alike(spark):
+    # Invented texts; a term needs two of the 1500 documents to be in the band.
+    texts = ["Rare words", "other  ones", "rare\n WORDS", ""] + ["common text"] * 1496
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = fingerprint.fingerprinted(docs.where("doc_id < 4"), fingerprint.lexicon(docs.where("doc_id <> 2")), ["doc_id"])
+    a, b = marked.toDF("a", "fa"), marked.toDF("b", "fb")
+    alike = {(r.a, r.b): r.like for r in a.join(b, a.a < b.b).select("a", "b", fingerprint.likeness(a.fa, b.fb).alias("like")).collect()}
+    assert alike == {(x, y): float((x, y) == (0, 2)) for x in range(4) for y in range(x + 1, 4)}
