@@ -1,7 +1,7 @@
 """Judging urls by host rules and by a tree of path templates learnt per host.
 
-Every host's paths form a tree of segments. A segment that few of its siblings' urls share,
-such as a number or a title, becomes a wildcard, so the tree stays small. Urls that a rule
+Every host's paths form a tree of segments. Where segments vary, those with few urls each,
+such as numbers or titles, become a wildcard, so the tree stays small. Urls that a rule
 decides serve as labels. Sibling branches whose share of blocked labels doesn't differ
 from their parent's beyond chance are merged. A template is rejected when the smoothed
 share of blocked labels passes one half; a template with few labels leans on the same
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from registrar.llm.common import corpus_table, stored
 
-#: A segment is kept if this share of the urls below its parent have it; others are wildcards.
-FIXED_SHARE = 0.05
+#: A segment of several urls is kept if it has this many, or this share of those below its parent,
+#: or if its parent's segments have so many on average that they hardly vary. Others are wildcards.
+OWN_URLS, FIXED_SHARE, MEAN_URLS = 20, 0.05, 5
 #: Segments that tell templates apart; what lies deeper belongs to the same template.
 DEPTH = 4
 #: Labels that the wider template counts for.
@@ -65,9 +66,9 @@ def with_templates(pages: DataFrame) -> DataFrame:
     for depth in range(DEPTH):
         here = found.withColumn("_segment", F.get("_segments", F.lit(depth)))
         urls = here.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
-        below = urls.groupBy("host", "template").agg(F.sum("n").alias("urls"))
-        # At most 1 / FIXED_SHARE segments per parent.
-        fixed = urls.join(below, ["host", "template"]).where((F.col("n") >= FIXED_SHARE * F.col("urls")) & (F.col("n") > 1))
+        below = urls.groupBy("host", "template").agg(F.sum("n").alias("urls"), F.count("*").alias("segments"))
+        enough = (F.col("n") >= OWN_URLS) | (F.col("n") >= FIXED_SHARE * F.col("urls")) | (F.col("urls") >= MEAN_URLS * F.col("segments"))
+        fixed = urls.join(below, ["host", "template"]).where(enough & (F.col("n") > 1))
         fixed = stored(fixed.select("host", "template", "_segment", F.lit(True).alias("_fixed")), "fixed_segments")
         step = F.when(F.col("_fixed"), F.col("_segment")).otherwise("*")
         there = F.col("_segment").isNotNull()

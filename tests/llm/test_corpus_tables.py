@@ -81,6 +81,12 @@ def test_the_longest_rule_decides_and_others_follow_their_template(spark):
     assert rows[60].template == "/de/*" and rows[60].rule is None and rows[60].verdict == "block"
 
 
+def test_every_section_of_a_large_host_keeps_its_template(spark):
+    paths = [f"/s{i % 40}/{i}" for i in range(1600)] + [f"/title-{i}" for i in range(300)]
+    pages = spark.createDataFrame([("site.com", p) for p in paths], "host string, path string")
+    assert {r.template for r in url_templates.with_templates(pages).collect()} == {"/*", *(f"/s{i}/*" for i in range(40))}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>" + "text é " * 40
     rows = [(1, "http://a/\r\nb", page), (2, None, page), (3, "http://c", None), (4, "", "short"), (5, "u", "short"), (6, "u", "WARC/1.1\r\n" * 20)]
