@@ -20,8 +20,6 @@ from registrar.llm.common import corpus_table, stored
 #: A segment of several urls is kept if it has this many, or this share of those below its parent,
 #: or if its parent's segments have so many on average that they hardly vary. Others are wildcards.
 OWN_URLS, FIXED_SHARE, MEAN_URLS = 20, 0.05, 5
-#: Segments that tell templates apart; what lies deeper belongs to the same template.
-DEPTH = 4
 #: Labels that the wider template counts for.
 PRIOR_LABELS = 10.0
 #: Standard errors by which a branch must differ from its parent to stand alone.
@@ -60,24 +58,30 @@ def with_rules(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
-    """``pages(host, path)`` with the path's template, such as ``/en/*``, and its parent's."""
+    """``pages(host, path)`` with the path's template, such as ``/en/*``, and its parent's.
+
+    Each pass takes one more segment of the urls that have any left. What remains of a url
+    that is alone in its branch holds wildcards only, so one long path costs no passes."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    found = pages.withColumns({"_segments": segments, "template": F.lit(""), "parent": F.lit("")})
-    for depth in range(DEPTH):
-        here = found.withColumn("_segment", F.get("_segments", F.lit(depth)))
-        urls = here.where("_segment is not null").groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
+    found = stored(pages.withColumns({"_segments": segments, "template": F.lit(""), "parent": F.lit("")}), "url_paths")
+    whole, depth = found.where("size(_segments) = 0"), 0
+    going = found.where("size(_segments) > 0")
+    while not going.isEmpty():
+        here = going.withColumn("_segment", F.get("_segments", F.lit(depth)))
+        urls = here.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
         below = urls.groupBy("host", "template").agg(F.sum("n").alias("urls"), F.count("*").alias("segments"))
         enough = (F.col("n") >= OWN_URLS) | (F.col("n") >= FIXED_SHARE * F.col("urls")) | (F.col("urls") >= MEAN_URLS * F.col("segments"))
-        fixed = urls.join(below, ["host", "template"]).where(enough & (F.col("n") > 1))
-        fixed = stored(fixed.select("host", "template", "_segment", F.lit(True).alias("_fixed")), "fixed_segments")
-        step = F.when(F.col("_fixed"), F.col("_segment")).otherwise("*")
-        there = F.col("_segment").isNotNull()
-        found = here.join(fixed, ["host", "template", "_segment"], "left").select(
-            *pages.columns, "_segments",
-            F.when(there, F.concat("template", F.lit("/"), step)).otherwise(F.col("template")).alias("template"),
-            F.when(there, F.col("template")).otherwise(F.col("parent")).alias("parent"),
-        )
-    return found.drop("_segments")
+        step = F.when(enough & (F.col("n") > 1), F.col("_segment")).otherwise("*")
+        steps = urls.join(below, ["host", "template"]).select("host", "template", "_segment", step.alias("_step"), (F.col("urls") == 1).alias("_alone"))
+        rest = F.when(F.col("_alone"), F.size("_segments") - depth - 1).otherwise(0)
+        parent = F.when(rest > 0, F.concat("template", F.repeat(F.lit("/*"), rest))).otherwise(F.col("template"))
+        depth += 1
+        found = stored(here.join(steps, ["host", "template", "_segment"]).select(
+            *pages.columns, F.when(F.col("_alone"), F.slice("_segments", 1, depth)).otherwise(F.col("_segments")).alias("_segments"),
+            F.concat(parent, F.lit("/"), "_step").alias("template"), parent.alias("parent")), "url_paths")
+        whole = whole.unionByName(found.where(F.size("_segments") <= depth))
+        going = found.where(F.size("_segments") > depth)
+    return whole.drop("_segments")
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:

@@ -87,6 +87,14 @@ def test_every_section_of_a_large_host_keeps_its_template(spark):
     assert {r.template for r in url_templates.with_templates(pages).collect()} == {"/*", *(f"/s{i}/*" for i in range(40))}
 
 
+def test_sections_deep_in_a_path_keep_their_templates(spark):
+    paths = [f"/blog/2024/05/01/{s}/{i}" for s in ("news", "spam") for i in range(30)] + ["", "/blog/" + "x/" * 500]
+    pages = spark.createDataFrame([("site.com", p) for p in paths], "host string, path string")
+    got = {r.path: (r.template, r.parent) for r in url_templates.with_templates(pages).collect()}
+    assert len(got) == len(paths) and got[""] == ("", "") and got[paths[-1]] == ("/blog" + "/*" * 500, "/blog" + "/*" * 499)
+    assert got["/blog/2024/05/01/spam/3"] == ("/blog/2024/05/01/spam/*", "/blog/2024/05/01/spam")
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>" + "text é " * 40
     rows = [(1, "http://a/\r\nb", page), (2, None, page), (3, "http://c", None), (4, "", "short"), (5, "u", "short"), (6, "u", "WARC/1.1\r\n" * 20)]
