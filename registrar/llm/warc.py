@@ -8,10 +8,12 @@ record, goes on from there, and reports the bytes in between as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -87,6 +89,16 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(content), min(at, len(data)) - len(unzip.unused_data)
 
 
+def _has_digest(payload: bytes, named: str) -> bool:
+    """Whether ``named``, such as ``sha1:`` and base 32 or hexadecimal digits, fits; other kinds always do."""
+    kind, _, digest = named.partition(":")
+    kind = kind.strip().lower().replace("-", "")
+    if kind not in ("sha1", "sha256"):
+        return True
+    own, digest = hashlib.new(kind, payload), digest.strip()
+    return digest.lower() == own.hexdigest() or digest.upper().rstrip("=") == base64.b32encode(own.digest()).decode().rstrip("=")
+
+
 def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     """Headers, payload and end of the plain record at ``at``; raises ValueError if a check fails."""
     head_end = data.find(b"\r\n\r\n", at)
@@ -100,33 +112,34 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
         raise ValueError("wrong content length")
     block = data[head_end + 4 : end]
     payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
-    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    if kind == "sha256" and headers.get("warc-type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
+    if headers.get("warc-type") != "revisit" and not _has_digest(payload, headers.get("warc-payload-digest", "")):
         raise ValueError("wrong payload digest")
     return headers, payload, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
+def salvage(data: bytes, unpacked: bool = False) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
     """(offset, bytes, problem, headers, payload) of every valid record, and of every gap with
     its problem and neither headers nor payload. Together they cover all of ``data`` but
-    for frames meant to be skipped."""
+    for frames meant to be skipped. What lies in one compressed member has the member's offset,
+    and its bytes count for the first. ``unpacked`` content holds plain records only."""
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            if re.match(rb"[\x50-\x5f]\x2a\x4d\x18", data[at : at + 4]):
+            if not unpacked and re.match(rb"[\x50-\x5f]\x2a\x4d\x18", data[at : at + 4]):
                 end = at + 8 + int.from_bytes(data[at + 4 : at + 8], "little")
                 if end > len(data):
                     raise ValueError("skippable frame cut off")
-                found = None
-            elif data.startswith(b"WARC/", at):
+                found = ()
+            elif unpacked or data.startswith(b"WARC/", at):
                 headers, payload, end = _record(data, at)
-                found = (headers, payload)
+                found = ((at, end - at, None, headers, payload),)
             else:
                 content, end = _member(data, at)
-                headers, payload, used = _record(content, 0)
-                if used != len(content):
-                    raise ValueError("more than a record in a member")
-                found = (headers, payload)
+                inside = salvage(content, unpacked=True)
+                first = list(islice(inside, 2))  # a gap is followed by a record or the end
+                if all(headers is None for *_, headers, _ in first):
+                    raise ValueError(first[0][2] if first else "empty member")
+                found = chain(first, inside)
         except (ValueError, zlib.error, zstandard.ZstdError) as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -136,15 +149,15 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str]
         if gap is not None:
             yield gap, at - gap, problem, None, None
             gap = None
-        if found:
-            yield at, end - at, None, *found
+        for i, (_, _, trouble, headers, payload) in enumerate(found):
+            yield at, 0 if i else end - at, trouble, headers, payload
         at = end
     if gap is not None:
         yield gap, len(data) - gap, problem, None, None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records and gaps of the archives under ``path``: plain, gzip or Zstandard by record.
+    """Records and gaps of the archives under ``path``: plain, gzip or Zstandard, by record or as a whole.
 
     A gap has a ``problem`` and null headers and payload. An archive is read in one piece, so
     it must fit a task's memory; an empty one has no rows."""

@@ -123,6 +123,29 @@ def test_damage_costs_only_the_records_it_touches(squeeze):
     assert sum(f[1] for f in found) == len(data) and found[1][1] == len(members[1]) + 4
 
 
+def test_an_archive_compressed_in_one_piece_gives_all_its_records():
+    import gzip
+
+    records = [warc.record_bytes(i, "u", bytes([65 + i]) * 500, None) for i in range(4)]
+    # Deliberately corrupted for the test: a byte of record 1 changes before compression.
+    records[1] = records[1].replace(b"BBB", b"BXB", 1)
+    data = gzip.compress(b"".join(records)) + records[0]
+    found = list(warc.salvage(data))
+    assert [f[4][:1] if f[4] else None for f in found] == [b"A", None, b"C", b"D", b"A"]
+    assert sum(f[1] for f in found) == len(data)
+
+
+def test_sha1_digests_are_checked():
+    import base64
+    import hashlib
+
+    own = f"sha256:{hashlib.sha256(b'page').hexdigest()}".encode()
+    sha1 = b"sha1:" + base64.b32encode(hashlib.sha1(b"page").digest())
+    record = warc.record_bytes(1, "u", b"page", None).replace(own, sha1)
+    # Deliberately corrupted for the test: the payload changes but not its digest.
+    assert [[f[2] for f in warc.salvage(r)] for r in (record, record.replace(b"page\r\n", b"pale\r\n"))] == [[None], ["wrong payload digest"]]
+
+
 def test_replies_follow_what_they_quote(spark):
     # Invented messages.
     rows = [(1, "Shall we meet?\nOn Monday"), (2, "> Shall we  MEET?\nYes"), (3, ">> Shall we meet?\n> Yes\nFine"), (4, "Unrelated"), (5, None), (6, "> never said\nHm")]
