@@ -65,3 +65,17 @@ def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[str], rank: str
     return laid.join(runs, same).select(
         *df.columns, (F.col(before) + F.col(at) - F.col(first)).alias(rank)
     )
+
+
+def with_group(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group, where ``groups`` has one row per value of
+    ``on`` and ``size`` tells how many rows it has.
+
+    Groups of more than one row in 10,000 are fewer than 10,000, so they are broadcast, and
+    their rows stay where they are. The others join by a shuffle that none of them crowds.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    crowded = F.col(size) * 10_000 > total
+    large = F.broadcast(groups.where(crowded))
+    few = rows.join(large, on, "left_anti").join(groups.where(~crowded), on)
+    return rows.join(large, on).unionByName(few)
