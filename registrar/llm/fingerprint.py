@@ -24,8 +24,10 @@ TIERS = (32, 128, 512, 2048)
 PER_TIER = 32
 #: Lexicons that must hold terms of either text for a tier to be compared.
 ENOUGH = 8
-#: Bytes of text that one task lays out in order.
+#: Bytes of text that one task lays out in order. Beyond MOST_BUCKETS ranges of keys, whose
+#: bounds every task knows, the ranges grow; a task sorts a large one on disk.
 BUCKET_BYTES = 8 << 20
+MOST_BUCKETS = 5_000
 
 
 def terms(text: Column) -> Column:
@@ -60,7 +62,9 @@ def fingerprinted(texts: DataFrame, band: DataFrame, row: Sequence[str], text: s
     """
     words = texts.select(*row, *carry, terms(F.coalesce(F.col(text), F.lit(""))).alias("words"))
     every = F.when(F.size("words") > 0, F.substring(F.md5(F.array_join("words", " ")), 1, 24)).alias("every")
-    spread = words.select(*row, *carry, every, F.explode(F.concat(F.array(F.lit("")), "words")).alias("term")).join(F.broadcast(band), "term")
+    # Hashed once a text: next to the explode it would be hashed again for every word.
+    whole = words.select(*row, *carry, every, F.concat(F.array(F.lit("")), "words").alias("words"))
+    spread = whole.select(*row, *carry, "every", F.explode("words").alias("term")).join(band, "term")
     hashed = (
         spread.select(*row, *carry, "term", "every", F.explode_outer("cells").alias("cell"))
         .groupBy(*row, "cell").agg(F.array_sort(F.collect_set("term")).alias("terms"), F.first("every").alias("every"), *(F.first(c).alias(c) for c in carry))
@@ -89,10 +93,10 @@ def likeness(a: Column, b: Column) -> Column:
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(bucket, guest, key, text, next_text) with rows laid out by ``key``, the first after the last.
 
-    Buckets hold about BUCKET_BYTES and end with a copy of the next one's first row, marked
+    Buckets hold about BUCKET_BYTES or more and end with a copy of the next one's first row, marked
     as guest, so each row meets its successor within one task."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    count = max(1, -(-size // BUCKET_BYTES))
+    count = min(MOST_BUCKETS, max(1, -(-size // BUCKET_BYTES)))
     shares = [i / count for i in range(count)]
     firsts = sorted(set(docs.agg(F.percentile_approx(key, shares, 100 * count)).first()[0] or []))
     low = docs.agg(F.min(key)).first()[0]
