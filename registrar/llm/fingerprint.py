@@ -64,7 +64,7 @@ def fingerprinted(texts: DataFrame, band: DataFrame, row: Sequence[str], text: s
     every = F.when(F.size("words") > 0, F.substring(F.md5(F.array_join("words", " ")), 1, 24)).alias("every")
     # Hashed once a text: next to the explode it would be hashed again for every word.
     whole = words.select(*row, *carry, every, F.concat(F.array(F.lit("")), "words").alias("words"))
-    spread = whole.select(*row, *carry, "every", F.explode("words").alias("term")).join(band, "term")
+    spread = whole.select(*row, *carry, "every", F.explode("words").alias("term")).join(F.broadcast(band), "term")
     hashed = (
         spread.select(*row, *carry, "term", "every", F.explode_outer("cells").alias("cell"))
         .groupBy(*row, "cell").agg(F.array_sort(F.collect_set("term")).alias("terms"), F.first("every").alias("every"), *(F.first(c).alias(c) for c in carry))
