@@ -9,6 +9,7 @@ approximate, or which need iteration, have no entry and are tested another way.
 from __future__ import annotations
 
 from registrar.plans import (
+    capacity,
     courses,
     departments,
     exams,
@@ -16,6 +17,7 @@ from registrar.plans import (
     lines,
     planning,
     quality,
+    registration,
     reports_run,
     rooms,
 )
@@ -62,6 +64,7 @@ JOBS = {
     "exam_coverage_by_term": exams.exam_coverage_by_term,
     "exam_room_conflicts": exams.exam_room_conflicts,
     "exam_day_load": exams.exam_day_load,
+    "exam_room_overlaps": exams.exam_room_overlaps,
     # departments
     "dept_year_enrolment": departments.dept_year_enrolment,
     "dept_year_enrolment_by_campus": departments.dept_year_enrolment_by_campus,
@@ -97,6 +100,18 @@ JOBS = {
     "late_updates_report": feed.late_updates_report,
     "section_enrolment_sessions": feed.section_enrolment_sessions,
     "incremental_schedule_load": feed.incremental_schedule_load,
+    # registrations
+    "exam_timetable": registration.exam_timetable,
+    "exam_seating_plan": registration.exam_seating_plan,
+    "student_exam_clashes": registration.student_exam_clashes,
+    "courses_taken_together": registration.courses_taken_together,
+    "enrolment_reconciliation": registration.enrolment_reconciliation,
+    "section_waitlist_pressure": registration.section_waitlist_pressure,
+    "enrolment_publication_lag": registration.enrolment_publication_lag,
+    # room capacity
+    "room_capacity_utilisation": capacity.room_capacity_utilisation,
+    "rooms_needed_by_size": capacity.rooms_needed_by_size,
+    "oversized_class_moves": capacity.oversized_class_moves,
     # planning summaries
     "meeting_pattern_mix": planning.meeting_pattern_mix,
     "term_enrolment_summary": planning.term_enrolment_summary,
@@ -106,7 +121,7 @@ JOBS = {
     "timetable_reports_run": reports_run.timetable_reports_run,
 }
 
-_MODULES = (courses, departments, exams, feed, lines, planning, quality, rooms)
+_MODULES = (capacity, courses, departments, exams, feed, lines, planning, quality, registration, rooms)
 
 REFERENCE_SQL = {
     name: getattr(module, f"{name.upper()}_SQL")

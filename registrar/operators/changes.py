@@ -165,3 +165,47 @@ def activity_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
     """
     valid = changes.where(F.col("op").isNotNull())
     return sessions_from_buckets(bucket_summaries(valid, gap_minutes), gap_minutes)
+
+
+def known_caps(caps: DataFrame) -> DataFrame:
+    """(term_id, class_nbr, enrol_cap) for the sections with a cap, repeated rows dropped."""
+    return caps.where(F.col("enrol_cap").isNotNull()).select(*SECTION, "enrol_cap").distinct()
+
+
+def cap_pressure(changes: DataFrame, caps: DataFrame) -> DataFrame:
+    """Sections whose enrolment reached their cap, how often, since when, and whether it still does.
+
+    Counted are adds and changes with a known enrolment. The latest valid change of any kind
+    tells whether a section is still full. History and latest state come from one aggregation
+    whose parts merge, so redelivered and late changes take their place in any order.
+    """
+    counted = F.col("op").isin("add", "change") & F.col("enrolled").isNotNull()
+    hit = counted & (F.col("enrolled") >= F.col("enrol_cap"))
+    latest = F.max_by(hit, F.struct("event_time", "update_id"))
+    pressure = valid_changes(changes).join(known_caps(caps), list(SECTION)).groupBy(*SECTION, "enrol_cap").agg(
+        F.count_distinct(F.when(counted, F.col("update_id"))).alias("n_updates"),
+        F.count_distinct(F.when(hit, F.col("update_id"))).alias("n_hits"),
+        F.max(F.when(counted, F.col("enrolled"))).alias("peak_enrolled"),
+        F.min(F.when(hit, F.col("event_time"))).alias("first_hit_at"),
+        latest.alias("still_full"),
+    )
+    return pressure.where("n_hits > 0")
+
+
+def publication_lag(changes: DataFrame, sections: DataFrame) -> DataFrame:
+    """(update_id, term_id, class_nbr, event_time, published_at, lag_seconds) per valid change.
+
+    ``published_at`` is the first extract of the section's schedule rows taken when the change
+    had been received, or later; null if none was. Changes and extracts of a section lie in
+    one order by time, and each change looks ahead to the next extract.
+    """
+    none = F.lit(None)
+    extracts = sections.where(F.col("term_id").isNotNull()).select(*SECTION, F.col("extracted_at").alias("moment")).distinct()
+    extracts = extracts.select(*SECTION, "moment", F.col("moment").alias("extract"), none.cast("long").alias("update_id"), none.cast("timestamp_ntz").alias("event_time"))
+    arrived = valid_changes(changes).groupBy(*SECTION, "update_id").agg(F.min("received_at").alias("moment"), F.min("event_time").alias("event_time"))
+    both = extracts.unionByName(arrived.withColumn("extract", none.cast("timestamp_ntz")))
+    # Extracts of the same moment come after the changes that they show.
+    ahead = Window.partitionBy(*SECTION).orderBy(F.desc("moment"), F.asc_nulls_last("extract")).rowsBetween(Window.unboundedPreceding, 0)
+    seen = both.withColumn("published_at", F.last("extract", ignorenulls=True).over(ahead)).where("update_id IS NOT NULL")
+    lag = F.expr("timestampdiff(SECOND, event_time, published_at)")
+    return seen.select("update_id", *SECTION, "event_time", "published_at", lag.alias("lag_seconds"))

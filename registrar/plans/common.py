@@ -31,6 +31,18 @@ def enrolment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "enrolment_updates")
 
 
+def rooms_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "rooms")
+
+
+def section_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "section_caps")
+
+
+def registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "registrations")
+
+
 def written_report(
     df: DataFrame,
     name: str,

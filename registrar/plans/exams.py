@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrar.operators import exams, offerings
+from registrar.operators import exams, offerings, room_overlaps
 from registrar.plans import sql
 from registrar.plans.common import class_schedule, exam_schedule, written_report
 
@@ -109,3 +109,8 @@ def exam_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXAM_DAY_LOAD_SQL = """
 SELECT exam_date, start_time, count(*)::BIGINT AS n_exams, sum(duration_min)::BIGINT AS total_minutes
 FROM (SELECT DISTINCT * FROM exam_schedule) AS e WHERE exam_date IS NOT NULL GROUP BY ALL"""
+
+
+def exam_room_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which exams of two or more courses hold the same room at once."""
+    return room_overlaps.room_overlaps(exam_schedule(spark, tables_dir))

@@ -14,6 +14,7 @@ from registrar.operators import class_size, enrolment, forecast, offerings, room
 from registrar.operators.sections import counted_enrolment, offering_rows
 from registrar.plans import sql
 from registrar.plans.common import schedule_lines, written_report
+from registrar.plans.courses import ranking_order
 from registrar.session import shared_root
 from registrar.sources import lines as parse
 from registrar.sources.versioned import read_current, write_version
@@ -42,7 +43,7 @@ def _reason_sql() -> str:
 _CLASSIFIED = f"(SELECT *, {_reason_sql()} AS reason FROM {_layout_lines(('class', 'exam', 'dept'))} AS l)"
 
 
-def _quarantine(
+def quarantine_rejects(
     spark: SparkSession,
     lines: DataFrame,
     layouts: tuple[str, ...] = tuple(parse.LAYOUTS),
@@ -60,7 +61,7 @@ def parse_class_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Class export lines split on every comma into typed section rows;
     rejected lines go to the quarantine table."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    quarantine_rejects(spark, lines)
     return parse.parse_class_lines(lines)
 
 
@@ -80,7 +81,7 @@ def parse_exam_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     """Exam export lines split on every tab into (term_id, term, course);
     rejected lines go to the quarantine table."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    quarantine_rejects(spark, lines)
     return parse.parse_exam_lines(lines)
 
 
@@ -94,7 +95,7 @@ def parse_dept_enrolment_lines(spark: SparkSession, tables_dir: str) -> DataFram
     """Department export lines split on every comma into (class_nbr, term, dept,
     enrolled); rejected lines go to the quarantine table."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines)
+    quarantine_rejects(spark, lines)
     return parse.parse_dept_lines(lines)
 
 
@@ -106,7 +107,7 @@ FROM {_CLASSIFIED} AS c WHERE layout = 'dept' AND reason IS NULL"""
 
 def quarantine_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line its layout's parser rejects, with the reason, written to its own table."""
-    path = _quarantine(spark, schedule_lines(spark, tables_dir))
+    path = quarantine_rejects(spark, schedule_lines(spark, tables_dir))
     return spark.read.parquet(path)
 
 
@@ -135,13 +136,16 @@ SELECT file, layout, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE reason
 FROM {_CLASSIFIED} AS c GROUP BY ALL"""
 
 
+def vacancy_of(lines: DataFrame) -> DataFrame:
+    meetings = rooms.scheduled_meetings(parse.parse_class_lines(lines), rooms.SPRING_2016)
+    return rooms.room_vacancy(rooms.bookings(meetings))
+
+
 def room_vacancy_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spring 2016 room vacancy run end to end from raw class export lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines, ("class",), "room_vacancy_from_lines_quarantine")
-    meetings = rooms.scheduled_meetings(parse.parse_class_lines(lines), rooms.SPRING_2016)
-    vacancy = rooms.room_vacancy(rooms.bookings(meetings))
-    return written_report(vacancy, "room_vacancy_from_lines", ["room"])
+    quarantine_rejects(spark, lines, ("class",), "room_vacancy_from_lines_quarantine")
+    return written_report(vacancy_of(lines), "room_vacancy_from_lines", ["room"])
 
 
 ROOM_VACANCY_FROM_LINES_SQL = f"""
@@ -153,14 +157,18 @@ b AS (SELECT *, unnest(CASE WHEN contains(days, '-') THEN ['M', 'T', 'W', 'R', '
 SELECT room, ((60 - count(DISTINCT (day, time_slot))) * 100) // 60 AS vacancy_pct FROM b GROUP BY room"""
 
 
-def exam_schedule_mismatches_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offerings of terms 2119-2161 on exactly one side, from raw class and exam lines."""
-    lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines, ("class", "exam"), "exam_schedule_mismatches_from_lines_quarantine")
+def mismatches_of(lines: DataFrame) -> DataFrame:
     presence = offerings.offering_presence(
         parse.parse_class_lines(lines), parse.parse_exam_lines(lines)
     )
-    return written_report(offerings.schedule_mismatches(presence), "exam_schedule_mismatches_from_lines")
+    return offerings.schedule_mismatches(presence)
+
+
+def exam_schedule_mismatches_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offerings of terms 2119-2161 on exactly one side, from raw class and exam lines."""
+    lines = schedule_lines(spark, tables_dir)
+    quarantine_rejects(spark, lines, ("class", "exam"), "exam_schedule_mismatches_from_lines_quarantine")
+    return written_report(mismatches_of(lines), "exam_schedule_mismatches_from_lines")
 
 
 _LINE_CLASS_OFFERINGS = f"""(SELECT DISTINCT term, course FROM ({PARSE_CLASS_SCHEDULE_LINES_SQL}) AS p
@@ -174,17 +182,16 @@ UNION ALL
 (SELECT * FROM {_LINE_EXAM_OFFERINGS} AS e EXCEPT SELECT * FROM {_LINE_CLASS_OFFERINGS} AS c)"""
 
 
+def ranking_of(lines: DataFrame) -> DataFrame:
+    rows = counted_enrolment(parse.parse_class_lines(lines), last=2168)
+    return enrolment.course_averages(enrolment.offering_totals(rows)).select("avg_enrolled", "course")
+
+
 def course_enrolment_ranking_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All courses by average enrolment per offering, terms up to 2168, from raw class lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines, ("class",), "course_enrolment_ranking_from_lines_quarantine")
-    rows = counted_enrolment(parse.parse_class_lines(lines), last=2168)
-    averages = enrolment.course_averages(enrolment.offering_totals(rows))
-    return written_report(
-        averages.select("avg_enrolled", "course"),
-        "course_enrolment_ranking_from_lines",
-        [F.desc("avg_enrolled"), F.asc("course")],
-    )
+    quarantine_rejects(spark, lines, ("class",), "course_enrolment_ranking_from_lines_quarantine")
+    return written_report(ranking_of(lines), "course_enrolment_ranking_from_lines", ranking_order())
 
 
 COURSE_ENROLMENT_RANKING_FROM_LINES_SQL = f"""
@@ -194,13 +201,16 @@ SELECT (sum(total) // count(*))::BIGINT AS avg_enrolled, course FROM t GROUP BY
 ORDER BY avg_enrolled DESC, course"""
 
 
+def large_courses_of(lines: DataFrame) -> DataFrame:
+    rows = offering_rows(parse.parse_class_lines(lines), first=1951)
+    return class_size.large_course_report(class_size.section_counts(rows))
+
+
 def large_course_report_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term from 1951 on: courses and courses with a section of 30 or more, from raw lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines, ("class",), "large_course_report_from_lines_quarantine")
-    rows = offering_rows(parse.parse_class_lines(lines), first=1951)
-    report = class_size.large_course_report(class_size.section_counts(rows))
-    return written_report(report, "large_course_report_from_lines", ["term"])
+    quarantine_rejects(spark, lines, ("class",), "large_course_report_from_lines_quarantine")
+    return written_report(large_courses_of(lines), "large_course_report_from_lines", ["term"])
 
 
 LARGE_COURSE_REPORT_FROM_LINES_SQL = f"""
@@ -211,14 +221,17 @@ SELECT term, count(*)::BIGINT AS n_courses, count(*) FILTER (WHERE n_large > 0):
 FROM c GROUP BY term"""
 
 
+def forecast_of(lines: DataFrame) -> DataFrame:
+    totals = forecast.year_totals(parse.parse_dept_lines(lines), "dept")
+    series = forecast.complete_histories(totals, "dept", 10)
+    return forecast.mean_last_point_forecast(forecast.line_sums(series, "dept"), "dept")
+
+
 def dept_enrolment_forecast_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department forecast (line through mean and latest point) from raw department lines."""
     lines = schedule_lines(spark, tables_dir)
-    _quarantine(spark, lines, ("dept",), "dept_enrolment_forecast_from_lines_quarantine")
-    totals = forecast.year_totals(parse.parse_dept_lines(lines), "dept")
-    series = forecast.complete_histories(totals, "dept", 10)
-    result = forecast.mean_last_point_forecast(forecast.line_sums(series, "dept"), "dept")
-    return written_report(result, "dept_enrolment_forecast_from_lines", ["dept", "year"])
+    quarantine_rejects(spark, lines, ("dept",), "dept_enrolment_forecast_from_lines_quarantine")
+    return written_report(forecast_of(lines), "dept_enrolment_forecast_from_lines", ["dept", "year"])
 
 
 _DEPT_LINE_ROWS = (

@@ -13,7 +13,7 @@ import datetime
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,3 +51,11 @@ def stable_folder(spark: SparkSession, kind: str, name: str, *inputs: str) -> st
     """A path fixed by the job name and its inputs, for state that a rerun must resume."""
     key = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(inputs)).hex[:16]
     return f"{shared_root(spark)}/{kind}/{name}-{key}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared root and read back, which cuts its lineage:
+    a lost executor costs no recomputation of what came before."""
+    path = new_folder(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

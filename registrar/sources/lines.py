@@ -21,7 +21,9 @@ Every line of a known layout is either parsed or rejected with a reason
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.functions.text import clean_text, int_text
@@ -39,6 +41,21 @@ LAYOUTS = {
 _QUOTED_FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
+def read_lines(spark: SparkSession, layout: str, path: str | Sequence[str]) -> DataFrame:
+    """(file, line_no, text) for every line of the text files of one layout at ``path``.
+
+    Only a line feed ends a line, and a large file is read by many tasks. ``file`` is the
+    file's path after ``export/`` and the layout. Lines of a file read in parts have no
+    number, so ``line_no`` is null.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    return text.select(
+        F.concat(F.lit(f"export/{layout}/"), F.col("_metadata.file_path")).alias("file"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("text"),
+    )
+
+
 def _layout(file: Column) -> Column:
     return F.split_part(file, F.lit("/"), F.lit(2))
 

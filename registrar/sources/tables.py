@@ -14,6 +14,9 @@ TABLES = (
     "dept_enrolment",
     "schedule_lines",
     "enrolment_updates",
+    "rooms",
+    "section_caps",
+    "registrations",
 )
 
 

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("class_schedule", "exam_schedule", "dept_enrolment", "schedule_lines", "enrolment_updates")
+TABLES = (
+    "class_schedule", "exam_schedule", "dept_enrolment", "schedule_lines", "enrolment_updates",
+    "rooms", "section_caps", "registrations",
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

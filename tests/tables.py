@@ -67,6 +67,15 @@ SCHEMAS = {
             ("received_at", TS),
         ]
     ),
+    "rooms": pa.schema(
+        [("room", pa.string()), ("building", pa.string()), ("seats", pa.int32()), ("room_type", pa.string())]
+    ),
+    "section_caps": pa.schema(
+        [("term_id", pa.int32()), ("class_nbr", pa.int64()), ("enrol_cap", pa.int32())]
+    ),
+    "registrations": pa.schema(
+        [("term_id", pa.int32()), ("class_nbr", pa.int64()), ("student_id", pa.int64())]
+    ),
 }
 
 EXTRACTED = datetime.datetime(2016, 1, 5, 9, 0)
