@@ -37,6 +37,8 @@ DEPTH = 7
 #: A portion of texts, and what a branch of the tree gets of all texts. A context of two
 #: bytes is never split, so the branch of a very common one is larger.
 BYTES_AT_ONCE = 8_000_000
+#: Bytes whose scores a portion looks up at once.
+GRAMS_AT_ONCE = 500_000
 END = b"\n"
 #: Counts below this have their logarithms looked up.
 TABLED = 4096
@@ -72,7 +74,7 @@ def byte_grams(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.n
     ends = np.cumsum(sizes + depth)[:-1] - depth
     for i in range(depth):
         real[ends + i] = False
-    return grams[real], np.repeat(np.arange(len(texts)), sizes)
+    return grams[real], np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
 
 
 def shorter(grams: np.ndarray) -> np.ndarray:
@@ -326,8 +328,13 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
         part = pa.ipc.open_stream(next(t for t in portion.column("texts").to_pylist() if t is not None)).read_all()
         words = [words_of(t) for t in part.column(1).to_pylist()]
         grams, of = byte_grams([b" ".join(w) for w in words])
-        scores = np.concatenate([unpacked(s, np.float16) for s in portion.column("scores").to_pylist()]).astype(float)
-        sums = np.bincount(of, scores[np.unique(grams, return_inverse=True)[1]], len(words))
+        scores = np.concatenate([unpacked(s, np.float16) for s in portion.column("scores").to_pylist()])
+        distinct, sums = np.unique(grams), np.zeros(len(words))
+        # Finding each gram's score sorts the grams again, so a slice of them at a time.
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            part_of = slice(start, start + GRAMS_AT_ONCE)
+            here, at = np.unique(grams[part_of], return_inverse=True)
+            sums += np.bincount(of[part_of], scores[np.searchsorted(distinct, here)][at], len(words))
         counts = {}
         for here, n in zip(words_by_branch({END}.union(*words), branches), portion.column("word_counts").to_pylist(), strict=True):
             counts.update(zip(here, unpacked(n, np.int64).tolist(), strict=True))
