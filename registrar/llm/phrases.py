@@ -27,7 +27,7 @@ SHARDS = 10
 #: Bits of a hash, and of its place in the table of phrases that are frequent somewhere.
 HASH_BITS, SLOT_BITS = 48, 27
 #: Bytes of text mined at once, and hashes that one task merges.
-PORTION_BYTES, MERGED_HASHES = 8_000_000, 8_000_000
+PORTION_BYTES, MERGED_HASHES = 4_000_000, 4_000_000
 
 # A byte that UTF-8 never uses stands for the end of a piece. Only spaces and tabs part words.
 _END = b"\xff"
