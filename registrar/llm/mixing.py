@@ -66,15 +66,16 @@ def mixed(docs: DataFrame, size: str, weights: Mapping[str | None, float] | None
         [(s, totals[s], targets[s], targets[s] / max(1, totals[s])) for s in names],
         f"_for {kind}, source_size long, target double, _rate double",
     )
-    place, mix = unused_name(docs, "_place"), unused_name(docs, "mix")
+    place, mix, own = (unused_name(docs, c) for c in ("_place", "mix", "_plan"))
+    plan = plan.select(F.struct("*").alias(own))  # one column, so that none of ``docs`` can clash
     laid = ranked(docs, [source], [size, *order], place)
     # Multiples of 2^-20 keep the sums exact for whole rates.
     offset = F.pmod(F.xxhash64(F.col(source), F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    passed = lambda n: F.floor(F.col("_rate") * n + offset)
+    passed = lambda n: F.floor(F.col(f"{own}._rate") * n + offset)
     copies = passed(F.col(place) + 1) - passed(F.col(place))
     return (
-        laid.join(plan, F.col(source).eqNullSafe(F.col("_for")))
-        .withColumn(mix, F.struct("source_size", "target", copies.cast("long").alias("copies")))
+        laid.join(plan, F.col(source).eqNullSafe(F.col(f"{own}._for")))
+        .withColumn(mix, F.struct(f"{own}.source_size", f"{own}.target", copies.cast("long").alias("copies")))
         .select(*docs.columns, mix)
     )
 

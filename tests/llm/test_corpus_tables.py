@@ -59,6 +59,13 @@ def test_each_source_comes_near_its_target(spark):
     assert mixing.mixed(docs.limit(0), "size").count() == 0
 
 
+def test_columns_named_like_the_plan_of_a_mix_do_not_clash(spark):
+    rows = [(i, "ab"[i % 2], 10, "t", 5, "r", "p") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string, source_size long, _rate string, _plan string")
+    taken = mixing.mixed(docs, "size")
+    assert taken.columns == [*docs.columns, "mix"] and taken.where("target = 't' AND source_size = 5 AND mix.source_size = 200").count() == 40
+
+
 def test_shards_are_nearly_equal_and_keep_equal_texts(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "b", None]), rng.choice("xyz"), rng.randrange(1, 200), rng.randrange(900)) for i in range(3000)]
