@@ -329,7 +329,8 @@ def scored(docs: DataFrame, key: str, text: str, trains: str) -> DataFrame:
         words = [words_of(t) for t in part.column(1).to_pylist()]
         grams, of = byte_grams([b" ".join(w) for w in words])
         scores = np.concatenate([unpacked(s, np.float16) for s in portion.column("scores").to_pylist()])
-        distinct, _ = np.unique(grams, return_counts=True)  # with counts it sorts, which is faster here
+        distinct = np.sort(grams)
+        distinct = distinct[np.r_[True, distinct[1:] != distinct[:-1]]]
         sums = np.zeros(len(words))
         # Finding each gram's score sorts the grams again, so a slice of them at a time.
         for start in range(0, len(grams), GRAMS_AT_ONCE):
