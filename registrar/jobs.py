@@ -107,6 +107,8 @@ JOBS = {
     "courses_taken_together": registration.courses_taken_together,
     "enrolment_reconciliation": registration.enrolment_reconciliation,
     "section_waitlist_pressure": registration.section_waitlist_pressure,
+    "seat_openings": registration.seat_openings,
+    "course_recommendations": registration.course_recommendations,
     "enrolment_publication_lag": registration.enrolment_publication_lag,
     # room capacity
     "room_capacity_utilisation": capacity.room_capacity_utilisation,

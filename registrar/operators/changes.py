@@ -209,3 +209,47 @@ def publication_lag(changes: DataFrame, sections: DataFrame) -> DataFrame:
     seen = both.withColumn("published_at", F.last("extract", ignorenulls=True).over(ahead)).where("update_id IS NOT NULL")
     lag = F.expr("timestampdiff(SECOND, event_time, published_at)")
     return seen.select("update_id", *SECTION, "event_time", "published_at", lag.alias("lag_seconds"))
+
+
+def seat_openings(changes: DataFrame, caps: DataFrame, span_minutes: int = 60) -> DataFrame:
+    """(update_id, term_id, class_nbr, opened_at, free_seats, full_since): every change that
+    gave a full section free seats again, from changes without redelivered copies.
+
+    Counted are drops, and adds and changes with a known enrolment. A section is full after an
+    add or change that reaches its cap; a drop ends that without opening seats. Changes are
+    compared within spans of event time, and a summary per span tells the next one since when
+    the section had been full, so a busy section's changes are never gathered in one task.
+    """
+    known = F.col("enrolled").isNotNull() & F.col("op").isin("add", "change")
+    counted = changes.where(known | (F.col("op") == "drop")).join(known_caps(caps), list(SECTION)).select(
+        "update_id", *SECTION, "event_time", (F.col("op") == "drop").alias("dropped"),
+        (F.col("enrol_cap").cast("long") - F.col("enrolled")).alias("free_seats"),
+        F.floor(micros("event_time") / (span_minutes * 60 * 1_000_000)).alias("span"),
+    ).withColumn("full", ~F.col("dropped") & (F.col("free_seats") <= 0))
+
+    within = Window.partitionBy(*SECTION, "span").orderBy("event_time", "update_id")
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("was_full", F.lag("full").over(within))
+    placed = placed.withColumn("began", F.when(F.col("full") & ~F.coalesce("was_full", F.lit(False)), F.col("event_time")))
+    placed = placed.withColumns({
+        "since": F.last("began", ignorenulls=True).over(before),
+        "unbroken": F.coalesce(F.min("full").over(before), F.lit(True)),
+    })
+
+    in_order = Window.partitionBy(*SECTION).orderBy("span")
+    spans = placed.groupBy(*SECTION, "span").agg(
+        F.bool_and("full").alias("all_full"),
+        F.max_by("full", F.struct("event_time", "update_id")).alias("ends_full"),
+        F.max("began").alias("began"),
+    ).select(
+        *SECTION, "span", F.when(F.col("ends_full"), F.col("began")).alias("began"),
+        # A span of full changes alone goes on with the run before it.
+        F.sum((~F.col("all_full")).cast("int")).over(in_order).alias("run"),
+    )
+    lasting = F.min("began").over(Window.partitionBy(*SECTION, "run").orderBy("span"))
+    spans = spans.withColumn("lasting", lasting).select(*SECTION, "span", F.lag("lasting").over(in_order).alias("carried"))
+
+    opens = ~F.col("dropped") & (F.col("free_seats") > 0) & F.coalesce("was_full", F.col("carried").isNotNull())
+    since = F.when(F.col("unbroken"), F.coalesce("carried", "since")).otherwise(F.col("since"))
+    return placed.where("NOT full").join(spans, [*SECTION, "span"]).where(opens).select(
+        "update_id", *SECTION, F.col("event_time").alias("opened_at"), "free_seats", since.alias("full_since"))

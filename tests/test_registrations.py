@@ -9,9 +9,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from tables import exam, frame, section, write_tables
+from tables import exam, frame, section, write_table, write_tables
 
-from registrar.operators import capacity, course_sets, exam_slots, room_moves, room_overlaps, rooms, seating
+from registrar.operators import capacity, changes, course_sets, exam_slots, recommendations, room_moves, room_overlaps, rooms, seating
 from registrar.plans import registration
 
 TAKEN = "term_id int, student_id long, course string"
@@ -177,3 +177,65 @@ def test_a_change_is_published_by_the_first_extract_after_its_arrival(spark, tmp
                            change(4, "add", 1, 16), change(5, None, 1, 9), change(6, "add", 1, 9, class_nbr=2)])
     got = {r.update_id: (r.published_at, r.lag_seconds) for r in registration.enrolment_publication_lag(spark, tables).collect()}
     assert got == {1: (at(10), 3600), 2: (at(12), 10800), 3: (at(15), 7200), 4: (None, None), 6: (None, None)}
+
+
+def test_openings_equal_a_walk_through_each_section(spark, tmp_path):
+    rng = random.Random(4)
+    start = datetime.datetime(2016, 1, 4, 9)
+    made_up = [{**change(i, rng.choice(["add", "change", "change", "drop", None]), rng.choice([3, 4, 5, 6, None]), 9, rng.randrange(3)),
+                "event_time": start + datetime.timedelta(minutes=rng.randrange(0, 900, 10))} for i in range(600)]
+    caps = [{"term_id": 2161, "class_nbr": c, "enrol_cap": n} for c, n in ((0, 5), (1, 4), (1, 4), (2, None))]
+    want, full_since = set(), {}
+    for u in sorted(made_up, key=lambda u: (u["event_time"], u["update_id"])):
+        cap, n, section_no = {0: 5, 1: 4}.get(u["class_nbr"]), u["enrolled"], u["class_nbr"]
+        if cap is None or u["op"] is None or (u["op"] != "drop" and n is None):
+            continue
+        if u["op"] != "drop" and n >= cap:
+            full_since.setdefault(section_no, u["event_time"])
+            continue
+        since = full_since.pop(section_no, None)
+        if since and u["op"] != "drop":
+            want.add((u["update_id"], 2161, section_no, u["event_time"], cap - n, since))
+    feed, known = frame(spark, tmp_path, "enrolment_updates", made_up), frame(spark, tmp_path, "section_caps", caps)
+    for minutes in (20, 60, 100_000):
+        got = changes.seat_openings(feed, known, minutes).collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want) > 20
+
+
+def test_openings_go_on_after_a_restart_and_take_in_late_changes(spark, tmp_path):
+    tables = tmp_path / "t"
+    (tables / "enrolment_updates.parquet").mkdir(parents=True)
+    write_table(tables, "section_caps", [{"term_id": 2161, "class_nbr": 1, "enrol_cap": 5}])
+    write_table(tables / "enrolment_updates.parquet", "enrolment_updates", [change(1, "add", 5, 9), change(3, "change", 4, 12)], "a.parquet")
+    at = lambda hour: datetime.datetime(2016, 1, 4, hour)
+    openings = lambda: sorted((r.update_id, r.free_seats, r.full_since) for r in registration.seat_openings(spark, str(tables)).collect())
+    assert openings() == [(3, 1, at(9))] == openings()
+    write_table(tables / "enrolment_updates.parquet", "enrolment_updates",
+                [change(3, "change", 4, 12), change(2, "change", 3, 10, arrives=at(15)), change(4, "change", 7, 11, arrives=at(15))], "b.parquet")
+    assert openings() == [(2, 2, at(9)), (3, 1, at(11))]
+
+
+def test_recommended_courses_are_new_to_the_student_and_ten_where_so_many_exist(spark):
+    taken = {(s, c) for t, s, c in random_loads(6, courses=16) if t == 2159}
+    courses = {c for _, c in taken}
+    got = recommendations.recommended_courses(spark.createDataFrame(sorted(taken), "student_id long, course string")).collect()
+    given = defaultdict(list)
+    for r in sorted(got, key=lambda r: r.rank):
+        given[r.student_id].append(r.course)
+    for student in {s for s, _ in taken}:
+        own = {c for s, c in taken if s == student}
+        assert len(set(given[student])) == len(given[student]) == min(10, len(courses - own)) and not own & set(given[student])
+    assert recommendations.recommended_courses(spark.createDataFrame([], "student_id long, course string")).count() == 0
+
+
+def test_recommendations_foresee_the_next_term_better_than_the_most_popular_courses(spark, odd_dir):
+    taken = [tuple(r) for r in registration._taken(spark, odd_dir).collect()]
+    now, later = defaultdict(set), {(s, c) for t, s, c in taken if t == 2161}
+    for t, s, c in taken:
+        if t == 2159:
+            now[s].add(c)
+    students = Counter(c for own in now.values() for c in own)
+    popular = sorted(students, key=lambda c: (-students[c], c))
+    plain = sum((s, c) in later for s, own in now.items() for c in [c for c in popular if c not in own][:10])
+    got = registration.course_recommendations(spark, odd_dir).collect()
+    assert sum((r.student_id, r.course) in later for r in got) >= 1.2 * plain > 0
