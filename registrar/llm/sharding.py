@@ -5,12 +5,14 @@ which they spread widest, until every leaf has about the target bytes. Each leve
 aggregations over all documents: the median is found from sums per value range, first
 coarse and then fine, so no task and no driver ever sorts a dimension.
 
-Equal texts stay together, unless their group alone would fill a good part of a shard; such
-a group is first divided into portions.
+Equal texts stay together. Groups of them that fill a good part of a shard would tip any cut,
+so they are placed first, the largest on the emptiest shard, and the tree then fills what room
+each shard has left. Only a group larger than a whole shard is divided.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +22,8 @@ from registrar.llm.common import corpus_table, ranked, stored
 
 #: A dimension's value and the tie-breaker after it have 2^DIGIT steps each.
 DIGIT = 14
-#: Groups of equal texts above this share of a shard are divided.
-PORTION = 0.05
+#: Groups of equal texts above this share of a shard are placed before the others.
+LARGE = 0.05
 
 
 def coordinate(df: DataFrame, name: str) -> Column:
@@ -56,24 +58,26 @@ def _cut(points: DataFrame) -> DataFrame:
     )
 
 
-def kd_tree_leaves(points: DataFrame, dimensions: Sequence[str], shards: int) -> DataFrame:
-    """``points`` with a column ``shard`` from 0 to ``shards`` - 1.
+def kd_tree_leaves(points: DataFrame, dimensions: Sequence[str], room: Sequence[float]) -> DataFrame:
+    """``points`` with a column ``shard``, whose weights are in proportion to ``room``, one number per shard.
 
     ``points`` has whole-number ``dimensions`` below 2^DIGIT, a ``weight`` and a long ``tie``
     that orders points equal on a dimension."""
     spread = lambda d: F.sqrt(F.greatest(
         F.sum(F.col("weight") * F.col(d) * F.col(d)) / F.sum("weight") - F.pow(F.sum(F.col("weight") * F.col(d)) / F.sum("weight"), 2), F.lit(0.0)))
     whole = points.agg(*(spread(d).alias(d) for d in dimensions)).first()
-    level = points.withColumns({"first": F.lit(0), "shards": F.lit(shards)})
-    for depth in range((shards - 1).bit_length()):
+    level = points.withColumns({"first": F.lit(0), "shards": F.lit(len(room))})
+    nodes = [(0, len(room))]
+    for depth in range((len(room) - 1).bit_length()):
+        # The share of a node's room that lies in the first half of its shards.
+        halves = [(first, sum(room[first:first + n // 2]), sum(room[first:first + n])) for first, n in nodes if n > 1]
+        shares = points.sparkSession.createDataFrame([(first, half / both if both else 0.5) for first, half, both in halves], "first int, left double")
+        nodes = [half for first, n in nodes if n > 1 for half in ((first, n // 2), (first + n // 2, n - n // 2))]
         # Widths are relative to the whole table's, so that dimensions of any scale compare.
         width = lambda i, d: F.struct((spread(d) / F.lit(whole[d] or 1.0)).alias("width"), F.lit(-i).alias("i"))
         widest = level.where("shards > 1").groupBy("first").agg(F.greatest(*(width(i, d) for i, d in enumerate(dimensions)), *([width(0, dimensions[0])] if len(dimensions) < 2 else [])).alias("w")).select("first", (-F.col("w.i")).alias("along"))
         chosen = F.element_at(F.array(*dimensions), F.col("along") + 1)
-        keyed = level.join(widest, "first", "left").withColumns({
-            "key": chosen * (1 << DIGIT) + F.pmod("tie", F.lit(1 << DIGIT)),
-            "left": F.floor(F.col("shards") / 2) / F.col("shards"),
-        })
+        keyed = level.join(widest.join(shares, "first"), "first", "left").withColumn("key", chosen * (1 << DIGIT) + F.pmod("tie", F.lit(1 << DIGIT)))
         keyed = stored(keyed, f"shard_level_{depth}")
         half = F.floor(F.col("shards") / 2).cast("int")
         right = F.col("key") >= F.col("cut")
@@ -85,29 +89,50 @@ def kd_tree_leaves(points: DataFrame, dimensions: Sequence[str], shards: int) ->
     return level.select(*points.columns, F.col("first").alias("shard"))
 
 
+def _on_emptiest(sizes: Sequence[int], shards: int) -> tuple[list[int], list[int]]:
+    """A shard for each of ``sizes``, in the order given, and what every shard then holds."""
+    filled = [(0, shard) for shard in range(shards)]
+    chosen = []
+    for size in sizes:
+        held, shard = filled[0]
+        heapq.heapreplace(filled, (held + size, shard))
+        chosen.append(shard)
+    return chosen, [held for held, _ in sorted(filled, key=lambda f: f[1])]
+
+
 def sharded(docs: DataFrame, dimensions: Sequence[str], size: str, group: str, key: str,
             target_bytes: int | None = None, shards: int | None = None) -> DataFrame:
-    """``docs`` with its ``shard``; give the bytes a shard should reach, or the number of shards.
+    """``docs`` with its ``shard``, in place of any column of that name; give the bytes a shard
+    should reach, or the number of shards.
 
     ``size`` is a positive column, ``group`` a long equal for rows to keep together, and
-    ``key`` tells rows apart when a group is divided. ``docs`` is read several times, so
-    pass stored rows without texts. Nulls count as a value of their own in every dimension.
-    Repeated rows share a group and so a shard. An empty table stays empty.
+    ``key`` tells rows apart when a group larger than a shard is divided, into as few portions
+    as fit one. ``docs`` is read several times, so pass stored rows without texts. Nulls count
+    as a value of their own in every dimension. Repeated rows share a group and so a shard. An
+    empty table stays empty.
     """
     total = docs.agg(F.sum(size)).first()[0] or 0
     shards = shards or max(1, -(-total // target_bytes))
-    most = PORTION * total / shards
-    # At most shards / PORTION groups are this large.
-    large = docs.groupBy(F.col(group).alias("_group")).agg(F.sum(size).alias("_bytes")).where(F.col("_bytes") > most)
-    marked = docs.join(F.broadcast(large), F.col(group).eqNullSafe(F.col("_group")), "left")
-    portion = F.coalesce(F.pmod(F.xxhash64(key), F.ceil(F.col("_bytes") / most)), F.lit(0)).alias("_portion")
-    marked = stored(marked.select(*docs.columns, F.xxhash64(F.col(group), portion).alias("_tie")), "shard_groups")
-    at = {d: f"_at_{i}" for i, d in enumerate(dimensions)}
-    points = marked.groupBy(F.col("_tie").alias("tie")).agg(
-        F.sum(size).cast("double").alias("weight"), *(F.min(coordinate(docs, d)).alias(a) for d, a in at.items())
-    )
-    leaves = kd_tree_leaves(stored(points, "shard_points"), list(at.values()), shards).select("tie", "shard")
-    return marked.join(leaves, F.col("_tie") == F.col("tie")).select(*docs.columns, "shard")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(group).alias("group"), F.col(size).alias("size"), F.xxhash64(key).alias("key"),
+        *(coordinate(docs, d).alias(f"at_{i}") for i, d in enumerate(dimensions)))
+    # At most shards / LARGE groups are this large.
+    large = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > LARGE * total / shards)
+    large = large.select(F.col("group").alias("of"), F.ceil(F.col("bytes") * shards / total).alias("portions") if total else F.lit(1).alias("portions"))
+    rows = stored(rows.join(F.broadcast(large), F.col("group").eqNullSafe(F.col("of")), "left").drop("of")
+                  .withColumn("portion", F.pmod("key", "portions")), "rows_to_shard")
+    portions = rows.where("portions IS NOT NULL").groupBy("group", "portion").agg(F.sum("size").alias("bytes")).orderBy(F.desc("bytes"), "group", "portion").collect()
+    chosen, held = _on_emptiest([p.bytes for p in portions], shards)
+    placed = rows.sparkSession.createDataFrame([(p.group, p.portion, shard) for p, shard in zip(portions, chosen, strict=True)], "of long, part long, shard int")
+
+    others = rows.where("portions IS NULL")
+    at = [f"at_{i}" for i in range(len(dimensions))]
+    points = others.groupBy(F.xxhash64("group").alias("tie")).agg(F.sum("size").cast("double").alias("weight"), *(F.min(a).alias(a) for a in at))
+    room = [max(0.0, total / shards - n) for n in held]
+    leaves = kd_tree_leaves(stored(points, "shard_points"), at, room).select("tie", "shard")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "shard"]
+    first = rows.join(F.broadcast(placed), F.col("group").eqNullSafe(F.col("of")) & (F.col("portion") == F.col("part")))
+    return first.select(*kept, "shard").unionByName(others.join(leaves, F.xxhash64("group") == F.col("tie")).select(*kept, "shard"))
 
 
 def sharded_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,19 @@ def test_shards_are_nearly_equal_and_keep_equal_texts(spark):
     assert sharding.sharded(docs.limit(0), ["lang"], "size", "same", "doc_id", target_bytes=10).count() == 0
 
 
+@pytest.mark.parametrize("copies", [38, 150, 900])
+def test_a_large_group_of_equal_texts_is_divided_only_above_a_whole_shard(spark, copies):
+    rng = random.Random(copies)
+    rows = [(i, rng.choice(["a", None]), 10, -1) for i in range(copies)] + [(i, rng.choice(["a", "b"]), 1 + i % 19, i) for i in range(copies, copies + 800)]
+    docs = spark.createDataFrame([(*r, "x", "y", 1) for r in rows], "doc_id long, source string, size long, same long, shard string, `group` string, portion int")
+    out = sharding.sharded(docs, ["source", "size"], "size", "same", "doc_id", shards=8)
+    assert out.columns == [c for c in docs.columns if c != "shard"] + ["shard"]
+    out = out.collect()
+    sums = np.bincount([r.shard for r in out], [r.size for r in out])
+    used = len({r.shard for r in out if r.same == -1})
+    assert len(out) == len(rows) and used == -(-copies * 10 * 8 // sum(r[2] for r in rows)) and sums.max() < 1.1 * sums.min()
+
+
 def test_the_longest_rule_decides_and_others_follow_their_template(spark):
     urls = ["http://A.Example.org/es/1?q", "https://x.example.org/en/17", "http://x.org", "ftp://b.com/de/5#z", None, "no scheme", "http://notorg/es/"]
     urls += [f"http://site.com/de/{i}" for i in range(40)] + [f"http://site.net/de/{i}" for i in range(40)]
