@@ -4,8 +4,9 @@ Each source has a target number of words, and so each of its documents an expect
 of copies: target over size of the source. The expected copies are summed along the
 source's documents, shifted by one random offset per source, and a document is taken once
 for every whole number that the running sum passes within it. Documents are laid out by
-size, so every stretch of similar sizes is sampled at the same rate and the words taken
-stay within about one document of the target.
+size, so every stretch of similar sizes is sampled at the same rate. Of a few random offsets,
+each source uses the one that takes nearest its target of words, which brings most sources
+within about one document of it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from registrar.llm.common import WORD, corpus_table, ranked, unused_name
 
 MOST_REPEATS = 3
 CYCLED_WEIGHTS = (5, 2, 1)
+#: Random offsets that each source chooses from.
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -66,16 +69,23 @@ def mixed(docs: DataFrame, size: str, weights: Mapping[str | None, float] | None
         [(s, totals[s], targets[s], targets[s] / max(1, totals[s])) for s in names],
         f"_for {kind}, source_size long, target double, _rate double",
     )
-    place, mix, own = (unused_name(docs, c) for c in ("_place", "mix", "_plan"))
+    place, mix, own, choice = (unused_name(docs, c) for c in ("_place", "mix", "_plan", "_choice"))
     plan = plan.select(F.struct("*").alias(own))  # one column, so that none of ``docs`` can clash
     laid = ranked(docs, [source], [size, *order], place)
-    # Multiples of 2^-20 keep the sums exact for whole rates.
-    offset = F.pmod(F.xxhash64(F.col(source), F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    passed = lambda n: F.floor(F.col(f"{own}._rate") * n + offset)
-    copies = passed(F.col(place) + 1) - passed(F.col(place))
+    planned = laid.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col(f"{own}._for")))
+
+    def copies(nth: Column) -> Column:
+        # Multiples of 2^-20 keep the sums exact for whole rates.
+        offset = F.pmod(F.xxhash64(F.col(source), F.lit(seed), nth), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        passed = lambda n: F.floor(F.col(f"{own}._rate") * n + offset)
+        return (passed(F.col(place) + 1) - passed(F.col(place))).cast("long")
+
+    taken = planned.groupBy(source).agg(*(F.sum(F.col(size) * copies(F.lit(i))).alias(f"taken_{i}") for i in range(OFFSETS)))
+    best = {r[0]: min(range(OFFSETS), key=lambda i: abs((r[1 + i] or 0) - targets[r[0]])) for r in taken.collect()}
+    choices = spark.createDataFrame(list(best.items()), f"_of {kind}, _choice int").select(F.struct("*").alias(choice))
     return (
-        laid.join(plan, F.col(source).eqNullSafe(F.col(f"{own}._for")))
-        .withColumn(mix, F.struct(f"{own}.source_size", f"{own}.target", copies.cast("long").alias("copies")))
+        planned.join(F.broadcast(choices), F.col(source).eqNullSafe(F.col(f"{choice}._of")))
+        .withColumn(mix, F.struct(f"{own}.source_size", f"{own}.target", copies(F.col(f"{choice}._choice")).alias("copies")))
         .select(*docs.columns, mix)
     )
 
