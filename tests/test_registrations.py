@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from tables import exam, frame, section, write_table, write_tables
 
-from registrar.operators import capacity, changes, course_sets, exam_slots, recommendations, room_moves, room_overlaps, rooms, seating
+from registrar.operators import capacity, changes, course_sets, exam_slots, recommendations, room_moves, room_overlaps, rooms, seating, section_moves
 from registrar.plans import registration
 
 TAKEN = "term_id int, student_id long, course string"
@@ -239,3 +239,74 @@ def test_recommendations_foresee_the_next_term_better_than_the_most_popular_cour
     plain = sum((s, c) in later for s, own in now.items() for c in [c for c in popular if c not in own][:10])
     got = registration.course_recommendations(spark, odd_dir).collect()
     assert sum((r.student_id, r.course) in later for r in got) >= 1.2 * plain > 0
+
+
+def moves_keep_the_laws(moves, registered, caps, titles, meets) -> None:
+    """``registered`` maps (term, section) to students, ``titles`` and ``meets`` to sets."""
+    spare = {s: caps[s] - len(who) for s, who in registered.items() if caps.get(s) is not None}
+    left, after, held = dict(spare), {s: set(who) for s, who in registered.items()}, defaultdict(set)
+    same_course = defaultdict(set)
+    for s in spare:
+        for title in titles.get(s, ()):
+            same_course[s[0], title].add(s)
+    for m in moves:
+        old, new = (m.term_id, m.from_class_nbr), (m.term_id, m.to_class_nbr)
+        assert spare[old] < 0 < spare[new] and titles[old] & titles[new]
+        assert m.student_id in registered[old] and m.student_id not in registered[new]
+        assert m.student_id in after[old] and m.student_id not in after[new]
+        after[old].remove(m.student_id)
+        after[new].add(m.student_id)
+        left[old] += 1
+        left[new] -= 1
+    assert all(left[s] <= 0 if n < 0 else left[s] >= 0 for s, n in spare.items() if n)
+    for s, who in after.items():
+        for student in who:
+            held[s[0], student].add(s)
+
+    def fits(student, new, old):
+        return not any(meets.get(s, set()) & meets.get(new, set()) for s in held[new[0], student] - {new, old})
+
+    assert all(fits(m.student_id, (m.term_id, m.to_class_nbr), None) for m in moves)
+    for old in (s for s, n in left.items() if n < 0):
+        for new in {s for title in titles.get(old, ()) for s in same_course[old[0], title] if spare[s] > 0 and left[s] > 0}:
+            assert not any(student not in after[new] and fits(student, new, old) for student in after[old])
+
+
+@pytest.mark.parametrize("idle", [0.1, 0.9])
+def test_students_leave_overfull_sections_as_long_as_any_other_fits(spark, idle):
+    rng = random.Random(11)
+    sections, titles, meets = [], defaultdict(set), defaultdict(set)
+    for nbr in range(60):
+        for title in {f"Course {nbr % 5}", f"Course {rng.choice([nbr, nbr, 3]) % 5}"}:
+            days, slot = ("UNKWN", "9") if rng.random() < idle else (rng.choice(["MW", "TR", "M-F", "F"]), rng.choice("123"))
+            sections.append((2159, "t", "R 1", days, slot, f" {title} ", nbr, "1"))
+            titles[2159, nbr].add(title)
+            meets[2159, nbr] |= {(d, slot) for d in ("MTWRF" if "-" in days else days) if days != "UNKWN"}
+    registered = defaultdict(set)
+    for student in range(250):
+        for nbr in rng.sample(range(60), 4):
+            registered[2159, nbr // 2 if rng.random() < 0.6 else nbr].add(student)
+    caps = {(2159, nbr): rng.choice([0, 5, 10, 20, 40, None]) for nbr in range(58)}
+    rows = [(*s, student) for s, who in registered.items() for student in who] + [(2159, 7, None)]
+    moves = section_moves.section_moves(
+        spark.createDataFrame(rows * 2, "term_id int, class_nbr long, student_id long"),
+        spark.createDataFrame([(*s, n) for s, n in caps.items()] * 2, "term_id int, class_nbr long, enrol_cap int"),
+        spark.createDataFrame(sections * 2, "term_id int, term string, room string, days string, time_slot string, course string, class_nbr long, enrolled string"),
+    ).collect()
+    assert len(moves) > 20
+    moves_keep_the_laws(moves, registered, caps, titles, meets)
+
+
+def test_section_moves_of_the_stored_tables(spark, odd_dir):
+    registered, titles, meets = defaultdict(set), defaultdict(set), {}
+    for r in registration.registrations(spark, odd_dir).collect():
+        registered[r.term_id, r.class_nbr] |= {r.student_id} - {None}
+    caps = {(r.term_id, r.class_nbr): r.enrol_cap for r in registration.section_caps(spark, odd_dir).collect()}
+    schedule = registration.class_schedule(spark, odd_dir).where("term_id >= 2159")
+    for r in schedule.select("term_id", "class_nbr", "course").collect():
+        titles[r.term_id, r.class_nbr] |= {(r.course or "").strip(" ")} - {""}
+    for r in section_moves.section_meetings(schedule).collect():
+        meets[r.term_id, r.class_nbr] = set(r.meets)
+    moves = registration.overfull_section_moves(spark, odd_dir).collect()
+    assert moves
+    moves_keep_the_laws(moves, registered, caps, titles, meets)
