@@ -60,28 +60,34 @@ def with_rules(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
 def with_templates(pages: DataFrame) -> DataFrame:
     """``pages(host, path)`` with the path's template, such as ``/en/*``, and its parent's.
 
-    Each pass takes one more segment of the urls that have any left. What remains of a url
-    that is alone in its branch holds wildcards only, so one long path costs no passes."""
+    Each pass takes the next segment of the urls that have any left, or all segments that the
+    urls of a branch share. What remains of a url that is alone in its branch holds wildcards
+    only. So neither a long path nor copies of it cost more passes than a short one."""
+    joined = lambda steps: F.concat_ws("", F.transform(steps, lambda s: F.concat(F.lit("/"), s)))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    found = stored(pages.withColumns({"_segments": segments, "template": F.lit(""), "parent": F.lit("")}), "url_paths")
-    whole, depth = found.where("size(_segments) = 0"), 0
-    going = found.where("size(_segments) > 0")
+    found = stored(pages.withColumns({"_rest": segments, "template": F.lit(""), "parent": F.lit("")}), "url_paths")
+    whole, going = found.where("size(_rest) = 0"), found.where("size(_rest) > 0")
     while not going.isEmpty():
-        here = going.withColumn("_segment", F.get("_segments", F.lit(depth)))
-        urls = here.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
+        here = going.withColumn("_segment", F.get("_rest", F.lit(0)))
+        urls = here.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"), F.min("_rest").alias("_low"), F.max("_rest").alias("_high"))
         below = urls.groupBy("host", "template").agg(F.sum("n").alias("urls"), F.count("*").alias("segments"))
+        # What the first and the last in order have in common, all between them have too.
+        apart = F.array_position(F.zip_with("_low", "_high", lambda a, b: a.eqNullSafe(b)), F.lit(False))
+        shared = F.when(apart > 0, apart - 1).otherwise(F.least(F.size("_low"), F.size("_high"))).cast("int")
         enough = (F.col("n") >= OWN_URLS) | (F.col("n") >= FIXED_SHARE * F.col("urls")) | (F.col("urls") >= MEAN_URLS * F.col("segments"))
-        step = F.when(enough & (F.col("n") > 1), F.col("_segment")).otherwise("*")
-        steps = urls.join(below, ["host", "template"]).select("host", "template", "_segment", step.alias("_step"), (F.col("urls") == 1).alias("_alone"))
-        rest = F.when(F.col("_alone"), F.size("_segments") - depth - 1).otherwise(0)
-        parent = F.when(rest > 0, F.concat("template", F.repeat(F.lit("/*"), rest))).otherwise(F.col("template"))
-        depth += 1
-        found = stored(here.join(steps, ["host", "template", "_segment"]).select(
-            *pages.columns, F.when(F.col("_alone"), F.slice("_segments", 1, depth)).otherwise(F.col("_segments")).alias("_segments"),
-            F.concat(parent, F.lit("/"), "_step").alias("template"), parent.alias("parent")), "url_paths")
-        whole = whole.unionByName(found.where(F.size("_segments") <= depth))
-        going = found.where(F.size("_segments") > depth)
-    return whole.drop("_segments")
+        steps = (
+            F.when(F.col("urls") == 1, F.transform("_low", lambda s: F.lit("*")))
+            .when(F.col("segments") == 1, F.slice("_low", F.lit(1), shared))
+            .when(enough & (F.col("n") > 1), F.array("_segment")).otherwise(F.array(F.lit("*"))))
+        taken = urls.join(below, ["host", "template"]).select("host", "template", "_segment", steps.alias("_steps"))
+        n = F.size("_steps")
+        parent = F.concat("template", joined(F.slice("_steps", F.lit(1), n - 1)))
+        found = stored(here.join(taken, ["host", "template", "_segment"]).select(
+            *pages.columns, F.slice("_rest", n + 1, F.size("_rest")).alias("_rest"),
+            F.concat("template", joined(F.col("_steps"))).alias("template"), parent.alias("parent")), "url_paths")
+        whole = whole.unionByName(found.where("size(_rest) = 0"))
+        going = found.where("size(_rest) > 0")
+    return whole.drop("_rest")
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
