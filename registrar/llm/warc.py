@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,8 @@ from registrar.session import new_folder
 
 #: Smaller payloads are always stored, as a reference would take as much room.
 LEAST_SHARED_BYTES = 100
-RECORDS_PER_FILE = 10_000
+#: An archive is closed once it has so many bytes, since it is read back in one piece.
+ARCHIVE_BYTES = 32 << 20
 #: A Zstandard frame that readers skip; its one byte of content is the line feed that follows.
 SKIPPED_LINE_FEED = b"\x50\x2a\x4d\x18\x01\x00\x00\x00"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -53,6 +55,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of rows with equal payloads of at least LEAST_SHARED_BYTES, the one with the smallest key
     is a response and the others are revisits that refer to it; of repeated rows with that
     key, each is a response. A null payload counts as empty, and a null url is left out.
+    An archive has at most ARCHIVE_BYTES and one more record; without rows there is none.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
     digest = F.when(F.octet_length("payload") >= LEAST_SHARED_BYTES, F.sha2("payload", 256))
@@ -65,13 +68,24 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3)
+        archive = io.BytesIO()
+
+        def closed() -> pa.RecordBatch:
+            archive.write(SKIPPED_LINE_FEED)
+            return pa.RecordBatch.from_arrays([pa.array([archive.getvalue()], pa.binary())], ["archive"])
+
         for batch in batches:
-            members = [squeeze.compress(record_bytes(*row)) + SKIPPED_LINE_FEED for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+            for row in zip(*batch.columns, strict=True):
+                archive.write(squeeze.compress(record_bytes(*(value.as_py() for value in row))))
+                if archive.tell() >= ARCHIVE_BYTES:
+                    yield closed()
+                    archive = io.BytesIO()
+        if archive.tell():
+            yield closed()
 
-    # The text writer puts each value's bytes and a line feed into the file, unchanged.
-    (linked.mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
-     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    # The text writer puts each value's bytes and a line feed into a file of its own, unchanged.
+    (linked.mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("maxRecordsPerFile", 1).text(path))
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
@@ -188,6 +202,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda name: F.col("headers").getItem(name)
     page = lambda name: F.regexp_extract(of(name), "<urn:page:(.*)>", 1).try_cast("long")
     return read_archives(spark, path).where("problem is null").select(
-        page("warc-record-id").alias("page_id"), of("x-payload-length").cast("long").alias("payload_bytes"),
+        page("warc-record-id").alias("page_id"), F.when(of("warc-type") == "response", F.octet_length("payload"))
+        .otherwise(of("x-payload-length")).cast("long").alias("payload_bytes"),
         F.substring_index(of("warc-payload-digest"), ":", -1).alias("payload_digest"), of("warc-type").alias("record_type"),
         F.when(of("warc-refers-to").isNotNull(), page("warc-refers-to")).alias("refers_to"))

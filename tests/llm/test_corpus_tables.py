@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from registrar.llm import mixing, near_dedup, quotations, sharding, url_templates, warc
+from registrar.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _size string, kept string"
 
@@ -115,6 +116,28 @@ def test_sections_deep_in_a_path_keep_their_templates(spark):
     assert got["/blog/2024/05/01/spam/3"] == ("/blog/2024/05/01/spam/*", "/blog/2024/05/01/spam")
 
 
+def test_copies_of_a_long_path_take_no_more_passes_than_a_short_one(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(url_templates, "stored", lambda df, name: passes.append(name) or stored(df, name))
+    long = "/trap" * 300
+    paths = [long, long, f"{long}/a", f"{long}/b", "/x/1"]
+    pages = spark.createDataFrame([(h, p) for h, p in zip("aabbc", paths)] + [("d", long), ("d", long + "/1")], "host string, path string")
+    got = sorted((r.host, r.template, r.parent) for r in url_templates.with_templates(pages).collect())
+    up = "/trap" * 299
+    assert got == [("a", long, up)] * 2 + [("b", f"{long}/*", long)] * 2 + [("c", "/*/*", "/*"), ("d", long, up), ("d", f"{long}/*", long)]
+    assert len(passes) == 3
+
+
+def test_archives_are_closed_by_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 5000)
+    rng = random.Random(3)
+    rows = [(i, "u", "".join(rng.choices("abcdefghij", k=3000))) for i in range(40)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/w")
+    sizes = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 5000 + 3000
+    assert sorted(bytes(r.payload).decode() for r in warc.read_archives(spark, f"{tmp_path}/w").collect()) == sorted(r[2] for r in rows)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>" + "text é " * 40
     rows = [(1, "http://a/\r\nb", page), (2, None, page), (3, "http://c", None), (4, "", "short"), (5, "u", "short"), (6, "u", "WARC/1.1\r\n" * 20)]
