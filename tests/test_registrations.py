@@ -272,28 +272,27 @@ def moves_keep_the_laws(moves, registered, caps, titles, meets) -> None:
             assert not any(student not in after[new] and fits(student, new, old) for student in after[old])
 
 
-@pytest.mark.parametrize("idle", [0.1, 0.9])
-def test_students_leave_overfull_sections_as_long_as_any_other_fits(spark, idle):
+def test_students_leave_overfull_sections_as_long_as_any_other_fits(spark):
     rng = random.Random(11)
-    sections, titles, meets = [], defaultdict(set), defaultdict(set)
-    for nbr in range(60):
-        for title in {f"Course {nbr % 5}", f"Course {rng.choice([nbr, nbr, 3]) % 5}"}:
-            days, slot = ("UNKWN", "9") if rng.random() < idle else (rng.choice(["MW", "TR", "M-F", "F"]), rng.choice("123"))
-            sections.append((2159, "t", "R 1", days, slot, f" {title} ", nbr, "1"))
-            titles[2159, nbr].add(title)
-            meets[2159, nbr] |= {(d, slot) for d in ("MTWRF" if "-" in days else days) if days != "UNKWN"}
-    registered = defaultdict(set)
-    for student in range(250):
-        for nbr in rng.sample(range(60), 4):
-            registered[2159, nbr // 2 if rng.random() < 0.6 else nbr].add(student)
-    caps = {(2159, nbr): rng.choice([0, 5, 10, 20, 40, None]) for nbr in range(58)}
+    sections, titles, meets, registered = [], defaultdict(set), defaultdict(set), defaultdict(set)
+    for term, idle in ((2159, 0.1), (2161, 0.9)):  # the share of sections without meetings
+        for nbr in range(60):
+            for title in {f"Course {nbr % 5}", f"Course {rng.choice([nbr, nbr, 3]) % 5}"}:
+                days, slot = ("UNKWN", "9") if rng.random() < idle else (rng.choice(["MW", "TR", "M-F", "F"]), rng.choice("123"))
+                sections.append((term, "t", "R 1", days, slot, f" {title} ", nbr, "1"))
+                titles[term, nbr].add(title)
+                meets[term, nbr] |= {(d, slot) for d in ("MTWRF" if "-" in days else days) if days != "UNKWN"}
+        for student in range(250):
+            for nbr in rng.sample(range(60), 4):
+                registered[term, nbr // 2 if rng.random() < 0.6 else nbr].add(student)
+    caps = {s: rng.choice([0, 5, 10, 20, 40, None]) for s in titles if s[1] < 58}
     rows = [(*s, student) for s, who in registered.items() for student in who] + [(2159, 7, None)]
+    schema = "term_id int, term string, room string, days string, time_slot string, course string, class_nbr long, enrolled string"
     moves = section_moves.section_moves(
         spark.createDataFrame(rows * 2, "term_id int, class_nbr long, student_id long"),
         spark.createDataFrame([(*s, n) for s, n in caps.items()] * 2, "term_id int, class_nbr long, enrol_cap int"),
-        spark.createDataFrame(sections * 2, "term_id int, term string, room string, days string, time_slot string, course string, class_nbr long, enrolled string"),
-    ).collect()
-    assert len(moves) > 20
+        spark.createDataFrame(sections * 2, schema)).collect()
+    assert min(Counter(m.term_id for m in moves).values()) > 20
     moves_keep_the_laws(moves, registered, caps, titles, meets)
 
 
