@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from tables import exam, frame, section, write_table, write_tables
 
-from registrar.operators import capacity, changes, course_sets, exam_slots, recommendations, room_moves, room_overlaps, rooms, seating, section_moves
+from registrar.operators import capacity, changes, course_sets, exam_slots, recommendations, room_moves, room_overlaps, rooms, seating, section_moves, students
 from registrar.plans import registration
 
 TAKEN = "term_id int, student_id long, course string"
@@ -127,6 +127,24 @@ def test_overlaps_equal_a_minute_by_minute_search(spark, tmp_path):
     assert covered.keys() == clashes.keys() and len(got) > 3
 
 
+def test_exam_clashes_equal_a_search_of_every_sitting_and_send_no_row_for_each(spark, tmp_path):
+    taken, rng = random_loads(8, students=60), random.Random(8)
+    day = lambda n: datetime.date(2016, 5, 1) + datetime.timedelta(days=n)
+    exams = [exam(t, "t", c, date=day(rng.randrange(5)), start=rng.choice(["08:00", "10:00", "TBA"])) for t, _, c in taken for _ in range(2)]
+    titles, sat = defaultdict(set), defaultdict(set)
+    for e in exams:
+        if e["start_time"] != "TBA":
+            titles[e["term_id"], e["course"]].add((e["exam_date"], e["start_time"]))
+    for t, s, c in taken:
+        for sitting in titles[t, c]:
+            sat[t, s, *sitting].add(c)
+    clashes = students.exam_clashes(spark.createDataFrame(taken, TAKEN), frame(spark, tmp_path, "exam_schedule", exams))
+    got = {tuple(r)[:4]: (r.n_courses, r.courses) for r in clashes.collect()}
+    assert got == {k: (len(c), sorted(c)) for k, c in sat.items() if len(c) > 1} and got
+    dealt = [line for line in clashes._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("student_id" in line and "exam_date" in line for line in dealt)
+
+
 def test_course_sets_equal_a_count_of_all_subsets(spark):
     taken = random_loads(5, students=90, courses=14)
     loads = defaultdict(list)
