@@ -259,6 +259,27 @@ def test_recommendations_foresee_the_next_term_better_than_the_most_popular_cour
     assert sum((r.student_id, r.course) in later for r in got) >= 1.2 * plain > 0
 
 
+def test_recommendations_add_up_likeness_within_blocks_of_students(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK", 40)
+    own, takers = defaultdict(set), defaultdict(set)
+    for t, s, c in random_loads(12, courses=24):
+        if t == 2159:
+            own[s].add(c)
+            takers[c].add(s)
+    like = {(a, b): len(takers[a] & takers[b]) / (len(takers[a]) * len(takers[b])) ** 0.5 for a in takers for b in takers}
+    popular = {c: -i for i, c in enumerate(sorted(takers, key=lambda c: (-len(takers[c]), c)), 1)}
+    rows = [(s, c) for s, courses in own.items() for c in courses]
+    best = recommendations.recommended_courses(spark.createDataFrame(rows, "student_id long, course string"))
+    given = defaultdict(list)
+    for r in sorted(best.collect(), key=lambda r: r.rank):
+        given[r.student_id].append(r.course)
+    for s, courses in own.items():
+        score = {c: sum(like[a, c] for a in courses) or popular[c] for c in takers.keys() - courses}
+        assert [score[c] for c in given[s]] == pytest.approx(sorted(score.values(), reverse=True)[:10])
+    dealt = [line for line in best._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("hashpartitioning(student_id" in line and "course" in line.split("),")[0] for line in dealt)
+
+
 def moves_keep_the_laws(moves, registered, caps, titles, meets) -> None:
     """``registered`` maps (term, section) to students, ``titles`` and ``meets`` to sets."""
     spare = {s: caps[s] - len(who) for s, who in registered.items() if caps.get(s) is not None}
