@@ -335,6 +335,15 @@ def test_students_leave_overfull_sections_as_long_as_any_other_fits(spark):
     moves_keep_the_laws(moves, registered, caps, titles, meets)
 
 
+def test_section_moves_expand_meetings_only_of_terms_with_registrations(spark, tmp_path, monkeypatch):
+    expanded, meetings = [], section_moves.section_meetings
+    monkeypatch.setattr(section_moves, "section_meetings", lambda s: expanded.extend(r.term_id for r in s.collect()) or meetings(s))
+    tables = write_tables(
+        tmp_path / "t", class_schedule=[section(t, "t", "R 1", "M", "9", "C", "1", 1) for t in (2151, 2159, 2161)],
+        registrations=[{"term_id": 2161, "class_nbr": 1, "student_id": 7}], section_caps=[{"term_id": 2161, "class_nbr": 1, "enrol_cap": 0}])
+    assert registration.overfull_section_moves(spark, tables).count() == 0 and expanded == [2161]
+
+
 def test_section_moves_of_the_stored_tables(spark, odd_dir):
     registered, titles, meets = defaultdict(set), defaultdict(set), {}
     for r in registration.registrations(spark, odd_dir).collect():
